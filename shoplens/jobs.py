@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import model, views
+from shoplens.plans import behaviour, bounce, experiments, funnels, model, views
 from shoplens.sources.tables import ShopTables
 
 
@@ -88,3 +88,139 @@ def billing_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billing page views with visitor type and order flag, for the billing test."""
     t = _tables(spark, data_dir)
     return views.billing_exposures(t.sessions, t.pageviews, t.orders)
+
+
+# ---- bounce ------------------------------------------------------------------
+
+def bounce_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounce rate of sessions active before the cutoff, one pageview over all time."""
+    return bounce.bounce_rate(_tables(spark, data_dir).pageviews)
+
+
+def bounce_rate_truncated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounce rate counting only pageviews before the cutoff."""
+    return bounce.bounce_rate_truncated(_tables(spark, data_dir).pageviews)
+
+
+def bounce_by_landing_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounce rate per tested landing page, every view of a listed page a landing."""
+    t = _tables(spark, data_dir)
+    return bounce.bounce_by_landing_page(t.sessions, t.pageviews)
+
+
+def bounce_by_landing_page_first_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounce rate per tested landing page, first used pageview only."""
+    t = _tables(spark, data_dir)
+    return bounce.bounce_by_landing_page(t.sessions, t.pageviews, first_only=True)
+
+
+def bounce_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly pooled bounce rate and volume of the tested landing pages."""
+    t = _tables(spark, data_dir)
+    return bounce.bounce_weekly(t.sessions, t.pageviews)
+
+
+# ---- funnels -----------------------------------------------------------------
+
+def funnel_step_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step-to-step checkout click-through rates for the search segment."""
+    t = _tables(spark, data_dir)
+    return funnels.funnel_step_rates(t.sessions, t.pageviews)
+
+
+def funnel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkout funnel with session total for the search segment."""
+    t = _tables(spark, data_dir)
+    return funnels.funnel_summary(t.sessions, t.pageviews)
+
+
+def funnel_by_entry_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkout funnel split by entry page during the landing test."""
+    t = _tables(spark, data_dir)
+    return funnels.funnel_by_entry_page(t.sessions, t.pageviews)
+
+
+def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions reaching each checkout step after viewing each product page."""
+    return funnels.product_funnel(_tables(spark, data_dir).pageviews)
+
+
+def next_page_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where product-list views lead next around the second product's launch, in pageviews."""
+    return funnels.next_page_clicks(_tables(spark, data_dir).pageviews)
+
+
+def next_page_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of sessions whose product-list view leads to a product page, in sessions."""
+    return funnels.next_page_sessions(_tables(spark, data_dir).pageviews)
+
+
+def cart_pre_post(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart click-through and order economics around the cross-sell launch."""
+    t = _tables(spark, data_dir)
+    return funnels.cart_pre_post(t.pageviews, t.orders)
+
+
+# ---- experiments -------------------------------------------------------------
+
+def landing_test_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home page against first lander conversion, per visitor type."""
+    t = _tables(spark, data_dir)
+    return experiments.landing_test_rates(t.sessions, t.pageviews, t.orders)
+
+
+def conversion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected extra orders from the landing-page test."""
+    t = _tables(spark, data_dir)
+    return experiments.conversion_lift(t.sessions, t.pageviews, t.orders)
+
+
+def revenue_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected extra revenue from the billing-page test, an order once per billing view."""
+    t = _tables(spark, data_dir)
+    return experiments.revenue_lift(t.pageviews, t.orders)
+
+
+def revenue_lift_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing-test revenue lift counting each exposed session's orders once."""
+    t = _tables(spark, data_dir)
+    return experiments.revenue_lift(t.pageviews, t.orders, per_session=True)
+
+
+def billing_test_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-proportion z-test of the billing-page test."""
+    t = _tables(spark, data_dir)
+    return experiments.billing_test_significance(t.pageviews, t.orders)
+
+
+# ---- behaviour ---------------------------------------------------------------
+
+def cross_sell_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per primary product holding each product as an add-on."""
+    t = _tables(spark, data_dir)
+    return behaviour.cross_sell_matrix(t.orders, t.order_items)
+
+
+def repeat_session_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of extra sessions of new visitors within the range."""
+    return behaviour.repeat_session_histogram(_tables(spark, data_dir).sessions)
+
+
+def days_to_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from first visits to the next session by id."""
+    return behaviour.days_to_return(_tables(spark, data_dir).sessions)
+
+
+def days_to_second_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between new visitors' first and second session."""
+    return behaviour.days_to_second_session(_tables(spark, data_dir).sessions)
+
+
+def hour_weekday_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average sessions per hour of day and weekday."""
+    return behaviour.hour_weekday_heatmap(_tables(spark, data_dir).sessions)
+
+
+def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support, confidence and lift of product pairs bought together."""
+    return behaviour.product_pair_affinity(_tables(spark, data_dir).order_items)
