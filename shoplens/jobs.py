@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import behaviour, bounce, experiments, funnels, model, views
+from shoplens.plans import behaviour, bounce, experiments, funnels, measures, model, paths, views
 from shoplens.sources.tables import ShopTables
 
 
@@ -224,3 +224,159 @@ def hour_weekday_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support, confidence and lift of product pairs bought together."""
     return behaviour.product_pair_affinity(_tables(spark, data_dir).order_items)
+
+
+# ---- dashboard measures --------------------------------------------------------
+
+def _daily(t: ShopTables) -> DataFrame:
+    return views.daily_channel_summary(_dim(t), model.fact_orders(t.orders))
+
+
+def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline sessions, orders, revenue, order value and conversion."""
+    return measures.executive_kpis(_daily(_tables(spark, data_dir)))
+
+
+def cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue and its running total."""
+    return measures.cumulative_revenue(_daily(_tables(spark, data_dir)))
+
+
+def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, order share, revenue and conversion per channel."""
+    return measures.channel_performance(_daily(_tables(spark, data_dir)))
+
+
+def buyer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct buyers split into one-time and repeat buyers."""
+    return measures.buyer_summary(_tables(spark, data_dir).orders)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention of first-order month cohorts by months since."""
+    return measures.cohort_retention(views.customer_cohorts(model.fact_orders(_tables(spark, data_dir).orders)))
+
+
+def revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers ranked by revenue with cumulative share and top-fifth flag."""
+    return measures.revenue_pareto(_tables(spark, data_dir).orders)
+
+
+def new_repeat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly first-time against repeat buyer orders."""
+    return measures.new_repeat_orders(_tables(spark, data_dir).orders)
+
+
+def landing_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and conversion per landing page and visitor type."""
+    t = _tables(spark, data_dir)
+    return measures.landing_page_conversion(t.sessions, t.pageviews, t.orders)
+
+
+def billing_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion per billing page version and visitor type, with totals."""
+    t = _tables(spark, data_dir)
+    return measures.billing_conversion(t.sessions, t.pageviews, t.orders)
+
+
+def billing_session_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sessions reaching a billing page by visitor type."""
+    t = _tables(spark, data_dir)
+    return measures.billing_session_volume(t.sessions, t.pageviews)
+
+
+def revenue_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly new-billing-page revenue against the old page's conversion."""
+    t = _tables(spark, data_dir)
+    return measures.revenue_vs_baseline(t.sessions, t.pageviews, t.orders)
+
+
+def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly orders, revenue, cost, margin, order value and items per order."""
+    return measures.sales_summary(_tables(spark, data_dir).orders)
+
+
+def top_traffic_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten source and campaign pairs with most modelled sessions."""
+    t = _tables(spark, data_dir)
+    return measures.top_traffic_sources(t.sessions, t.pageviews)
+
+
+def product_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, revenue, margin, refunds and net revenue per product."""
+    t = _tables(spark, data_dir)
+    return measures.product_profitability(t.products, t.order_items, t.refunds)
+
+
+def user_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer orders, revenue, margin, refunds and net revenue."""
+    t = _tables(spark, data_dir)
+    return measures.user_lifetime_value(t.orders, t.refunds)
+
+
+def refund_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly refund rate per product by order month."""
+    t = _tables(spark, data_dir)
+    return measures.refund_rate_by_month(t.order_items, t.refunds)
+
+
+def first_last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue credited to first-visit and ordering-visit channels."""
+    t = _tables(spark, data_dir)
+    return measures.first_last_touch_attribution(t.sessions, t.orders)
+
+
+def device_channel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, orders, conversion and revenue per session by device and channel."""
+    t = _tables(spark, data_dir)
+    return measures.device_channel_conversion(t.sessions, t.orders)
+
+
+def weekly_channel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly sessions and orders per channel with week-on-week change."""
+    t = _tables(spark, data_dir)
+    return measures.weekly_channel_trend(t.sessions, t.orders)
+
+
+def monthly_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sessions, orders, conversion, revenue per session and order value."""
+    t = _tables(spark, data_dir)
+    return measures.monthly_kpi_trend(t.sessions, t.orders)
+
+
+def referrer_host_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, orders and conversion per parsed referring host."""
+    t = _tables(spark, data_dir)
+    return measures.referrer_host_traffic(t.sessions, t.orders)
+
+
+def approx_daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct visitors per day."""
+    return measures.approx_daily_unique_visitors(_tables(spark, data_dir).sessions)
+
+
+def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate session duration quantiles per month."""
+    return measures.approx_session_duration_quantiles(_tables(spark, data_dir).pageviews)
+
+
+# ---- click paths -------------------------------------------------------------
+
+def page_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page-to-page click counts over all sessions."""
+    return paths.page_transition_matrix(_tables(spark, data_dir).pageviews)
+
+
+def exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exit rate per page."""
+    return paths.exit_pages(_tables(spark, data_dir).pageviews)
+
+
+def top_click_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most frequent full click paths."""
+    return paths.top_click_paths(_tables(spark, data_dir).pageviews)
+
+
+def late_pageview_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily count of out-of-order pageviews and their largest delay."""
+    return paths.late_pageview_report(_tables(spark, data_dir).pageviews)
