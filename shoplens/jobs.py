@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import behaviour, bounce, experiments, funnels, measures, model, paths, views
-from shoplens.sources.tables import ShopTables
+from shoplens.plans import behaviour, bounce, experiments, funnels, measures, model, paths, quality, views, warehouse
+from shoplens.session import shared_dir
+from shoplens.sources.tables import DUMP_LINES, SHOP_TABLES, ShopTables
 
 
 def _tables(spark: SparkSession, data_dir: str) -> ShopTables:
@@ -380,3 +381,55 @@ def top_click_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_pageview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily count of out-of-order pageviews and their largest delay."""
     return paths.late_pageview_report(_tables(spark, data_dir).pageviews)
+
+
+# ---- data quality --------------------------------------------------------------
+
+def raw_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key uniqueness and not-null violations of the raw tables."""
+    return quality.raw_constraint_check(spark, data_dir)
+
+
+def referential_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan rows and keys per table link; orphans go to a quarantine folder."""
+    return quality.referential_check(spark, data_dir, f"{shared_dir(spark)}/shoplens/referential_quarantine")
+
+
+def order_item_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose header disagrees with their items."""
+    t = _tables(spark, data_dir)
+    return quality.order_item_reconciliation(t.orders, t.order_items)
+
+
+def table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, columns and emptiness of each loaded table."""
+    return quality.table_audit(spark, data_dir, SHOP_TABLES + [DUMP_LINES])
+
+
+def raw_load_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated load of the raw tables with quarantine and per-table counts."""
+    return quality.raw_load_validate(spark, data_dir, f"{shared_dir(spark)}/shoplens/raw_validated")
+
+
+# ---- warehouse -----------------------------------------------------------------
+
+def _warehouse_root(spark: SparkSession) -> str:
+    """Where the versioned warehouse lives: under the cluster's shared folder."""
+    return f"{shared_dir(spark)}/shoplens/warehouse"
+
+
+def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh of the star schema; one row per written table with its row count."""
+    t = _tables(spark, data_dir)
+    root = _warehouse_root(spark)
+    built = warehouse.build_warehouse(t, root)
+    warehouse.publish_views(spark, t, root)
+    return built
+
+
+def reporting_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the warehouse and republish the five reporting views with their sizes."""
+    t = _tables(spark, data_dir)
+    root = _warehouse_root(spark)
+    warehouse.build_warehouse(t, root)
+    return warehouse.publish_views(spark, t, root)
