@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import behaviour, bounce, experiments, funnels, measures, model, paths, quality, views, warehouse
 from shoplens.session import shared_dir
+from shoplens.sinks.versioned import VersionedStore
+from shoplens.sources import dump
 from shoplens.sources.tables import DUMP_LINES, SHOP_TABLES, ShopTables
 
 
@@ -433,3 +435,36 @@ def reporting_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _warehouse_root(spark)
     warehouse.build_warehouse(t, root)
     return warehouse.publish_views(spark, t, root)
+
+
+# ---- dump ingestion ------------------------------------------------------------
+
+def dump_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump lines without transaction commands, whole-line comments and blank lines."""
+    return dump.dump_clean(_tables(spark, data_dir).dump_lines)
+
+
+def dump_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump lines routed to their INSERT block's table, written one folder per table."""
+    routed = dump.dump_split(_tables(spark, data_dir).dump_lines)
+    store = VersionedStore(spark, f"{shared_dir(spark)}/shoplens/dump_split")
+    back = store.write("lines", routed, partition_by=["table_name"])
+    store.commit()
+    return back.select("table_name", "file_name", "line_no", "line")
+
+
+def dump_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump lines inside blocks that are not one complete tuple of the right width."""
+    return dump.dump_rejects(_tables(spark, data_dir).dump_lines)
+
+
+def dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole ingestion: typed raw tables and rejects written; accepted records returned."""
+    lines = _tables(spark, data_dir).dump_lines
+    store = VersionedStore(spark, f"{shared_dir(spark)}/shoplens/dump_ingest")
+    records = store.write("records", dump.accepted_records(lines))
+    store.write("rejects", dump.dump_rejects(lines))
+    for name in dump.DUMP_TABLES:
+        store.write(name, dump.cast_table(records, name))
+    store.commit()
+    return records
