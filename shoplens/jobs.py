@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import behaviour, bounce, experiments, funnels, measures, model, paths, quality, views, warehouse
+from shoplens.plans import (attribution, behaviour, bounce, experiments, funnels, measures, model, paths,
+                            predictive, quality, views, warehouse)
 from shoplens.session import shared_dir
 from shoplens.sinks.versioned import VersionedStore
 from shoplens.sources import dump
@@ -468,3 +469,28 @@ def dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         store.write(name, dump.cast_table(records, name))
     store.commit()
     return records
+
+
+# ---- attribution, experiments and prediction ---------------------------------------
+
+def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue attributed to channels by Markov removal effects."""
+    t = _tables(spark, data_dir)
+    return attribution.markov_channel_attribution(t.sessions, t.orders)
+
+
+def bootstrap_lift_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap confidence intervals of the landing and billing test lifts."""
+    t = _tables(spark, data_dir)
+    return experiments.bootstrap_lift_interval(t.sessions, t.pageviews, t.orders)
+
+
+def conversion_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session scored with a learnt probability of ordering."""
+    t = _tables(spark, data_dir)
+    return predictive.conversion_propensity_model(t.sessions, t.pageviews, t.orders)
+
+
+def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-week daily revenue forecast per channel."""
+    return predictive.daily_revenue_forecast(_daily(_tables(spark, data_dir)))

@@ -144,3 +144,80 @@ def billing_test_significance(pageviews: DataFrame, orders: DataFrame, control:
     out = agg.select(n1, c1, n2, c2, p1.alias("control_rate"), p2.alias("variant_rate"),
                      (p2 - p1).alias("lift"), z.alias("z_score"))
     return out.withColumn("p_value", _two_sided_normal_p(F.col("z_score")))
+
+
+# Poisson(1) cumulative probabilities for k = 0..6; a uniform draw above the
+# last one counts as 7.
+_POISSON1_CDF = [math.exp(-1.0) * sum(1.0 / math.factorial(i) for i in range(k + 1)) for k in range(7)]
+
+
+def poisson_weight(key: Column, replicate: Column, seed: int) -> Column:
+    """Deterministic Poisson(1) bootstrap weight of one unit in one replicate.
+
+    A uniform draw comes from a 53-bit slice of a hash of (key, replicate,
+    seed), so every executor derives the same weight with no shared state.
+    """
+    bits = F.xxhash64(key, replicate, F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))
+    u = bits.cast("double") / F.lit(float(1 << 53))
+    weight = F.lit(len(_POISSON1_CDF))
+    for k in reversed(range(len(_POISSON1_CDF))):
+        weight = F.when(u < F.lit(_POISSON1_CDF[k]), F.lit(k)).otherwise(weight)
+    return weight
+
+
+def bootstrap_difference(units: DataFrame, test: str, metric: str, replicates: int = 200, seed: int = 17,
+                         level: float = 0.95) -> DataFrame:
+    """Percentile bootstrap interval of (variant mean - control mean) of ``value`` per unit.
+
+    ``units`` has website_session_id, arm ('control'/'variant') and value.
+    Sessions are resampled with Poisson(1) weights (one weight per session
+    and replicate, shared by both arms); each replicate is a weighted
+    aggregate, so the work is spread over sessions x replicates.
+    """
+    reps = units.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+    reps = reps.withColumn("w", poisson_weight(F.col("website_session_id"), F.col("replicate"), seed))
+    per = reps.groupBy("replicate", "arm").agg(
+        F.try_divide(F.sum(F.col("w") * F.col("value")), F.sum("w").cast("double")).alias("mean"))
+    lifts = per.groupBy("replicate").agg(
+        (F.max(F.when(F.col("arm") == "variant", F.col("mean")))
+         - F.max(F.when(F.col("arm") == "control", F.col("mean")))).alias("lift"))
+    alpha = (1.0 - level) / 2.0
+    interval = lifts.agg(F.percentile("lift", [alpha, 1.0 - alpha]).alias("_ci"),
+                         F.count("lift").alias("replicates"))
+    point = units.groupBy("arm").agg(F.avg("value").alias("mean")).agg(
+        (F.max(F.when(F.col("arm") == "variant", F.col("mean")))
+         - F.max(F.when(F.col("arm") == "control", F.col("mean")))).alias("point_estimate"))
+    return point.crossJoin(interval).select(
+        F.lit(test).alias("test"), F.lit(metric).alias("metric"), "point_estimate",
+        F.col("_ci")[0].alias("ci_low"), F.col("_ci")[1].alias("ci_high"), "replicates")
+
+
+def landing_test_units(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """Landing-test sessions with their arm and order count."""
+    pop = landing_test_population(sessions, pageviews)
+    n = orders.groupBy("website_session_id").agg(F.count(F.lit(1)).alias("_n"))
+    return pop.join(n, "website_session_id", "left").select(
+        "website_session_id", "arm", F.coalesce(F.col("_n"), F.lit(0)).cast("double").alias("value"))
+
+
+def billing_test_units(pageviews: DataFrame, orders: DataFrame, control: str = "/billing",
+                       variant: str = "/billing-2", test: tuple = ("2021-09-10", "2021-11-10")) -> DataFrame:
+    """Billing-test (session, page) exposures with the session's order revenue."""
+    views = _billing_views(pageviews, [control, variant], *test).distinct()
+    rev = orders.groupBy("website_session_id").agg(F.sum("price_usd").alias("_rev"))
+    arm = F.when(F.col("pageview_url") == F.lit(variant), F.lit("variant")).otherwise(F.lit("control"))
+    return views.join(rev, "website_session_id", "left").select(
+        "website_session_id", arm.alias("arm"), F.coalesce(F.col("_rev"), F.lit(0)).cast("double").alias("value"))
+
+
+def bootstrap_lift_interval(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame,
+                            replicates: int = 200, seed: int = 17) -> DataFrame:
+    """Bootstrap intervals of the landing test (orders per session) and billing test (revenue per session).
+
+    Output: test, metric, point_estimate, ci_low, ci_high, replicates.
+    """
+    landing = bootstrap_difference(landing_test_units(sessions, pageviews, orders), "landing_page",
+                                   "orders_per_session", replicates, seed)
+    billing = bootstrap_difference(billing_test_units(pageviews, orders), "billing_page",
+                                   "revenue_per_session", replicates, seed)
+    return landing.unionByName(billing)

@@ -328,16 +328,19 @@ def referrer_host_traffic(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     return agg.withColumn("conversion_rate", C.ratio(F.col("orders"), F.col("sessions")))
 
 
-def approx_daily_unique_visitors(sessions: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Exact sessions and HyperLogLog++-estimated distinct visitors per day.
-
-    The sketch is merged per day from partial sketches, so the cost per day is
-    fixed whatever the traffic; repeats never inflate it. At ``rsd=0.005`` the
-    standard error is 0.5%, so a 3% miss is a six-sigma event.
+def approx_daily_unique_visitors(sessions: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Exact sessions and sketch-estimated distinct visitors per day.
+
+    Each day's visitors go into an HLL sketch (Apache DataSketches, built
+    into Spark), merged from partial sketches, so the cost per day is fixed
+    whatever the traffic and repeats never inflate it. Small days stay exact
+    (the sketch keeps a list of hashes until it is large); with
+    ``lg_config_k=16`` the relative standard error of large days is about
+    0.4%. The sketches can also be stored and merged into weeks or months.
     """
     return sessions.groupBy(F.to_date("created_at").alias("session_date")).agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_visitors"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias("approx_visitors"))
 
 
 def approx_session_duration_quantiles(pageviews: DataFrame, accuracy: int = 10000) -> DataFrame:
