@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import columns as C
+from shoplens.functions.workers import ship_by_value
 from shoplens.operators.sequence import DEFAULT_HOT_ROWS, sequence_within
 
 START, CONVERSION, NULL = "start", "conversion", "null"
@@ -88,3 +89,6 @@ def markov_channel_attribution(sessions: DataFrame, orders: DataFrame, hot_rows:
         "channel_group", "removal_effect", "attribution_share",
         (F.col("attribution_share") * F.col("_orders")).alias("attributed_orders"),
         (F.col("attribution_share") * F.col("_revenue").cast("double")).alias("attributed_revenue_usd"))
+
+
+ship_by_value(__name__)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions import columns as C
+from shoplens.functions.workers import ship_by_value
 from shoplens.operators.sessions import session_summary
 from shoplens.plans.bounce import first_id_of, segment
 
@@ -221,3 +222,6 @@ def bootstrap_lift_interval(sessions: DataFrame, pageviews: DataFrame, orders: D
     billing = bootstrap_difference(billing_test_units(pageviews, orders), "billing_page",
                                    "revenue_per_session", replicates, seed)
     return landing.unionByName(billing)
+
+
+ship_by_value(__name__)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import columns as C
+from shoplens.functions.workers import ship_by_value
 from shoplens.operators.sessions import session_summary
 
 CATEGORICAL = ["source", "campaign", "device", "landing", "visitor"]
@@ -121,3 +122,6 @@ def daily_revenue_forecast(daily: DataFrame, horizon: int = 28) -> DataFrame:
     return (per.crossJoin(F.broadcast(last))
             .groupBy("channel_group")
             .applyInPandas(lambda pdf: fit_and_forecast(pdf, horizon), FORECAST_SCHEMA))
+
+
+ship_by_value(__name__)
