@@ -22,14 +22,17 @@ def first_id_of(pageviews: DataFrame, url: str, name: str = "_after_id") -> Data
     return pageviews.filter(F.col("pageview_url") == F.lit(url)).agg(F.min("website_pageview_id").alias(name))
 
 
-def pageviews_after(pageviews: DataFrame, after_id, inclusive: bool, default_url: str = "/lander-1") -> DataFrame:
-    """Pageviews with id above (or at) a bound; by default the first id of ``default_url``.
-
-    The default bound is a one-row aggregate joined to every pageview, so it
-    is computed on the cluster in the same job, never fetched to the driver.
+def pageviews_after(pageviews: DataFrame, all_pageviews: DataFrame, after_id, inclusive: bool,
+                    default_url: str = "/lander-1") -> DataFrame:
+    """Rows of ``pageviews`` with id above (or at) a bound.
+
+    By default the bound is the first id of ``default_url`` among
+    ``all_pageviews`` (the whole table, not the subset being filtered). It is
+    a one-row aggregate joined to every pageview, so it is computed on the
+    cluster in the same job, never fetched to the driver.
     """
     if after_id is None:
-        bound = first_id_of(pageviews, default_url)
+        bound = first_id_of(all_pageviews, default_url)
         pv = pageviews.crossJoin(F.broadcast(bound))
         b = F.col("_after_id")
     else:
@@ -88,7 +91,8 @@ def bounce_by_landing_page(sessions: DataFrame, pageviews: DataFrame, pages: Seq
     per listed page) followed by a global aggregate: no join back to pageviews.
     """
     seg = segment() if seg is None else seg
-    used = pageviews_after(_segment_pageviews(sessions, pageviews, seg, None, end), after_id, inclusive=False)
+    used = pageviews_after(_segment_pageviews(sessions, pageviews, seg, None, end), pageviews, after_id,
+                           inclusive=False)
     page_cols = [f"_p{i}" for i in range(len(pages))]
     per = used.groupBy("website_session_id").agg(
         F.count(F.lit(1)).alias("n"),

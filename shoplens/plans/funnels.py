@@ -78,7 +78,8 @@ def funnel_by_entry_page(sessions: DataFrame, pageviews: DataFrame, steps: Seque
     """
     seg = segment() if seg is None else seg
     keep = sessions.filter(seg & C.in_range("created_at", None, end)).select("website_session_id")
-    pv = pageviews_after(pageviews.join(keep, "website_session_id", "left_semi"), after_id, inclusive=True)
+    pv = pageviews_after(pageviews.join(keep, "website_session_id", "left_semi"), pageviews, after_id,
+                         inclusive=True)
     step_names = [f"_s{i}" for i in range(len(steps))]
     entry_names = [f"_e{i}" for i in range(len(entries))]
     flags = step_flags(pv, list(steps) + [p for p, _ in entries], step_names + entry_names)
