@@ -125,39 +125,50 @@ def validate_table(df: DataFrame, table: str) -> DataFrame:
     """Distinct rows of a raw table with ``_reason``: NULL when good, else why it is quarantined.
 
     Bad rows miss a required value, or share their key with a different row;
-    every row of such a key is bad.
+    every row of such a key is bad. One aggregate per key does both the
+    de-duplication and the conflict test (the smallest and largest row of a
+    key differ exactly when the key holds different rows), with map-side
+    pre-aggregation; only the rare conflicting keys are joined back to
+    recover all their distinct rows.
     """
-    distinct = df.distinct()
     key = KEYS[table][0]
-    conflicts = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1) \
-        .select(key, F.lit(True).alias("_conflict"))
-    flagged = distinct.join(conflicts, key, "left")
+    cols = df.columns
+    row = F.struct(*[F.col(c) for c in cols])
+    per_key = df.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    single = per_key.filter(F.col("_lo") == F.col("_hi")).select("_lo.*")
+    conflict_keys = per_key.filter(F.col("_lo") != F.col("_hi")).select(key)
+    conflicts = df.join(conflict_keys, key, "left_semi").distinct().withColumn("_conflict", F.lit(True))
+    rows = single.withColumn("_conflict", F.lit(False)).unionByName(conflicts)
     missing = None
     for c in required_columns(table):
         cond = F.col(c).isNull()
         missing = cond if missing is None else (missing | cond)
-    reason = (F.when(missing, F.lit("null_required"))
-              .when(F.col("_conflict").isNotNull(), F.lit("key_conflict")))
-    return flagged.withColumn("_reason", reason).drop("_conflict")
+    reason = F.when(missing, F.lit("null_required")).when(F.col("_conflict"), F.lit("key_conflict"))
+    return rows.withColumn("_reason", reason).drop("_conflict")
 
 
 def raw_load_validate(spark: SparkSession, folder: str, out_root: str, tables=SHOP_TABLES) -> DataFrame:
     """Load, de-duplicate and validate the raw tables; write good and quarantined rows.
 
-    Each run writes a new version (validated tables plus ``<table>__quarantine``
-    with a ``reason`` column) and commits it; counts come from what was written.
+    Each table is checked in one pass and written once, split into
+    ``status=valid`` and ``status=quarantined`` folders (the latter keeps a
+    ``reason``). The run is committed as a new version; counts come from
+    what was written.
     """
     store = VersionedStore(spark, out_root)
     out = None
     for t in tables:
         raw = read_raw(spark, folder, t)
-        checked = validate_table(raw, t)
-        good = store.write(t, checked.filter(F.col("_reason").isNull()).drop("_reason"))
-        bad = store.write(f"{t}__quarantine", checked.filter(F.col("_reason").isNotNull())
-                          .withColumnRenamed("_reason", "reason"))
+        checked = validate_table(raw, t).withColumn(
+            "status", F.when(F.col("_reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined")))
+        written = store.write(f"{t}__checked", checked.withColumnRenamed("_reason", "reason"),
+                              partition_by=["status"])
+        store.register(t, f"{store.path_for(t + '__checked')}/status=valid")
+        store.register(f"{t}__quarantine", f"{store.path_for(t + '__checked')}/status=quarantined")
         read = raw.agg(F.count(F.lit(1)).alias("rows_read"))
-        part = (read.crossJoin(bad.agg(F.count(F.lit(1)).alias("rows_quarantined")))
-                .crossJoin(good.agg(F.count(F.lit(1)).alias("rows_written")))
+        counts = written.agg(F.count_if(F.col("status") == "quarantined").alias("rows_quarantined"),
+                             F.count_if(F.col("status") == "valid").alias("rows_written"))
+        part = (read.crossJoin(counts)
                 .select(F.lit(t).alias("table_name"), "rows_read",
                         (F.col("rows_read") - F.col("rows_quarantined") - F.col("rows_written"))
                         .alias("duplicate_rows_dropped"),

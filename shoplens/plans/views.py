@@ -67,8 +67,10 @@ def daily_channel_summary(dim: DataFrame, fact: DataFrame, end="2023-12-01",
         date = F.col("session_date")
     else:
         raise ValueError("attribute_to must be 'order' or 'session'")
+    # Orders are unique per row here (one row per order id, one session per
+    # order), so a plain count is the distinct count without a second shuffle.
     sales = (joined.groupBy(date.alias("report_date"), "channel_group")
-             .agg(F.count_distinct("order_id").alias("total_orders"),
+             .agg(F.count("order_id").alias("total_orders"),
                   F.sum("price_usd").alias("revenue")))
     return _report(traffic, sales)
 

@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -65,12 +66,19 @@ class VersionedStore:
         self._written[table] = path
         return back
 
+    def register(self, table: str, path: str) -> None:
+        """Publish an existing folder written in this run (e.g. one partition of a table) as a table."""
+        self._written[table] = path
+
     def commit(self) -> DataFrame:
         """Publish every table written in this run; returns (table_name, row_count)."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = []
         for table, path in self._written.items():
-            count = self.spark.read.parquet(path).count()
+            try:
+                count = self.spark.read.parquet(path).count()
+            except AnalysisException:
+                count = 0
             rows.append((self.run_id, now, table, path, count))
         manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
         manifest.write.mode("append").parquet(self.manifest_path)
