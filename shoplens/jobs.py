@@ -47,6 +47,11 @@ def channel_group_by_referrer(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.channel_group_by_referrer(t.sessions, t.pageviews)
 
 
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar dimension spanning the days of the session data."""
+    return model.calendar_for(_tables(spark, data_dir).sessions)
+
+
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order fact table."""
     return model.fact_orders(_tables(spark, data_dir).orders)

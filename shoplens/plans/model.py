@@ -119,3 +119,14 @@ def dim_date(spark: SparkSession, start: str | dt.date = "2021-01-01",
     days = spark.range(1).select(
         F.explode(F.sequence(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))).alias("date_key"))
     return days.select("date_key", *calendar_columns("date_key"))
+
+
+def calendar_for(sessions: DataFrame) -> DataFrame:
+    """Calendar covering every day from the first to the last session date.
+
+    The bounds are a one-row aggregate; the day series is generated from them
+    on the executors, so the calendar follows the data without a driver round trip.
+    """
+    bounds = sessions.agg(F.to_date(F.min("created_at")).alias("_a"), F.to_date(F.max("created_at")).alias("_b"))
+    days = bounds.select(F.explode(F.sequence("_a", "_b")).alias("date_key"))
+    return days.select("date_key", *calendar_columns("date_key"))

@@ -96,3 +96,12 @@ class VersionedStore:
         if not rows:
             raise KeyError(f"no committed version of {table} under {self.root}")
         return self.spark.read.parquet(rows[0]["path"])
+
+
+def upsert(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """Replace whole rows by key: rows of ``updates`` win, other rows of ``current`` stay.
+
+    An anti join plus a union, both partitioned on the key; write the result
+    as a new version with ``VersionedStore`` rather than over the table read.
+    """
+    return current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)

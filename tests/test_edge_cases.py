@@ -174,3 +174,12 @@ def test_half_up_rounding_of_ties(spark):
     df = spark.createDataFrame([(1, 8), (57, 200), (5, 0)], "n long, d long")
     got = [r[0] for r in df.select(C.rounded_ratio(F.col("n"), F.col("d"), 2)).collect()]
     assert got == [0.13, 0.29, None]
+
+
+def test_upsert_replaces_whole_rows_by_key(spark):
+    from shoplens.sinks.versioned import upsert
+    current = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    updates = spark.createDataFrame([(2, "B"), (3, "C")], "k long, v string")
+    once = upsert(current, updates, ["k"])
+    assert sorted(rows(once)) == [(1, "a"), (2, "B"), (3, "C")]
+    assert sorted(rows(upsert(once, updates, ["k"]))) == sorted(rows(once))
