@@ -20,27 +20,6 @@ def _calendar(date_col: str) -> list:
             F.when(F.dayofweek(d).isin(1, 7), 1).otherwise(0).cast("int").alias("is_weekend")]
 
 
-def _report(traffic: DataFrame, sales: DataFrame) -> DataFrame:
-    out = traffic.join(sales, ["report_date", "channel_group"], "left")
-    orders = F.coalesce(F.col("total_orders"), F.lit(0)).cast("long")
-    revenue = F.coalesce(F.col("revenue"), F.lit(0)).cast("double")
-    return out.select(
-        "report_date", "channel_group", *_calendar("report_date"),
-        F.col("total_sessions"), F.col("total_bounced_sessions"),
-        (F.lit(100.0) * C.ratio(F.col("total_bounced_sessions"), F.col("total_sessions"))).alias("bounce_rate_percentage"),
-        orders.alias("total_orders"),
-        revenue.alias("total_revenue_usd"),
-        (F.lit(100.0) * C.ratio(orders, F.col("total_sessions"))).alias("conversion_rate_percentage"),
-    )
-
-
-def _traffic(dim: DataFrame, end) -> DataFrame:
-    return (dim.filter(F.col("session_date") < F.lit(str(end)).cast("date"))
-            .groupBy(F.col("session_date").alias("report_date"), "channel_group")
-            .agg(F.count(F.lit(1)).alias("total_sessions"),
-                 F.sum("is_bounced").cast("long").alias("total_bounced_sessions")))
-
-
 def daily_channel_summary(dim: DataFrame, fact: DataFrame, end="2023-12-01",
                           attribute_to: str = "order") -> DataFrame:
     """Sessions, bounces, orders, revenue and conversion per day and channel.
@@ -53,26 +32,48 @@ def daily_channel_summary(dim: DataFrame, fact: DataFrame, end="2023-12-01",
     conversion can exceed 100. ``attribute_to="session"`` credits each order
     to its session's date instead, so nothing is lost.
 
-    Both sides are aggregated to (date, channel) before they meet, so the
-    final join is between two small tables whatever the traffic volume.
+    One pass: orders are reduced to a short list of (day, orders, revenue) per
+    session, joined one-to-one to the dimension; every session then emits its
+    traffic row and its sales rows into a single aggregate by (day, channel).
+    Keeping only the groups with traffic reproduces the report's left join.
+    The dimension (and so the pageview table) is read once.
     """
-    traffic = _traffic(dim, end)
-    sess = dim.select(F.col("session_id").alias("website_session_id"), "session_date", "channel_group")
-    joined = fact.select("order_id", "website_session_id", "created_at", "price_usd") \
-        .join(sess, "website_session_id", "inner")
-    if attribute_to == "order":
-        date = F.to_date("created_at")
-    elif attribute_to == "session":
-        joined = joined.filter(F.col("session_date") < F.lit(str(end)).cast("date"))
-        date = F.col("session_date")
-    else:
+    if attribute_to not in ("order", "session"):
         raise ValueError("attribute_to must be 'order' or 'session'")
-    # Orders are unique per row here (one row per order id, one session per
-    # order), so a plain count is the distinct count without a second shuffle.
-    sales = (joined.groupBy(date.alias("report_date"), "channel_group")
-             .agg(F.count("order_id").alias("total_orders"),
-                  F.sum("price_usd").alias("revenue")))
-    return _report(traffic, sales)
+    end_date = F.lit(str(end)).cast("date")
+    per_day = (fact.groupBy("website_session_id", F.to_date("created_at").alias("d"))
+               .agg(F.count("order_id").alias("n"), F.sum("price_usd").alias("r")))
+    per_session = per_day.groupBy("website_session_id").agg(
+        F.collect_list(F.struct("d", "n", "r")).alias("sales"))
+    rows = (dim.select(F.col("session_id").alias("website_session_id"), "session_date", "channel_group",
+                       "is_bounced")
+            .join(per_session, "website_session_id", "left"))
+    in_range = F.col("session_date") < end_date
+    traffic = F.when(in_range, F.array(F.struct(
+        F.col("session_date").alias("d"), F.lit(1).alias("s"), F.col("is_bounced").alias("b"),
+        F.lit(0).cast("long").alias("n"), F.lit(None).cast(fact.schema["price_usd"].dataType).alias("r"))))
+    sale_date = (lambda x: x["d"]) if attribute_to == "order" else (lambda x: F.col("session_date"))
+    sales = F.transform(F.coalesce(F.col("sales"), F.array()), lambda x: F.struct(
+        sale_date(x).alias("d"), F.lit(0).alias("s"), F.lit(0).alias("b"), x["n"].alias("n"), x["r"].alias("r")))
+    if attribute_to == "session":
+        sales = F.when(in_range, sales)
+    events = F.concat(F.coalesce(traffic, F.array()), F.coalesce(sales, F.array()))
+    per_group = (rows.select("channel_group", F.explode(events).alias("e"))
+                 .groupBy(F.col("e.d").alias("report_date"), "channel_group")
+                 .agg(F.sum("e.s").cast("long").alias("total_sessions"),
+                      F.sum("e.b").cast("long").alias("total_bounced_sessions"),
+                      F.sum("e.n").cast("long").alias("total_orders"), F.sum("e.r").alias("revenue"))
+                 .filter(F.col("total_sessions") > 0))
+    orders = F.coalesce(F.col("total_orders"), F.lit(0)).cast("long")
+    revenue = F.coalesce(F.col("revenue"), F.lit(0)).cast("double")
+    return per_group.select(
+        "report_date", "channel_group", *_calendar("report_date"),
+        F.col("total_sessions"), F.col("total_bounced_sessions"),
+        (F.lit(100.0) * C.ratio(F.col("total_bounced_sessions"), F.col("total_sessions"))).alias("bounce_rate_percentage"),
+        orders.alias("total_orders"),
+        revenue.alias("total_revenue_usd"),
+        (F.lit(100.0) * C.ratio(orders, F.col("total_sessions"))).alias("conversion_rate_percentage"),
+    )
 
 
 def customer_loyalty(fact: DataFrame, dim: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
