@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import (attribution, behaviour, bounce, experiments, funnels, measures, model, paths,
                             predictive, quality, views, warehouse)
-from shoplens.session import shared_dir
+from shoplens.session import new_run_dir, shared_dir
+from shoplens.streaming import daily_merge
 from shoplens.sinks.versioned import VersionedStore
 from shoplens.sources import dump
 from shoplens.sources.tables import DUMP_LINES, SHOP_TABLES, ShopTables
@@ -391,6 +392,16 @@ def late_pageview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.late_pageview_report(_tables(spark, data_dir).pageviews)
 
 
+# ---- incremental session dimension ---------------------------------------------
+
+def session_dim_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session dimension maintained by merging daily pageview batches into day-versioned state."""
+    t = _tables(spark, data_dir)
+    state = daily_merge.DailySessionState(spark, new_run_dir(spark, "session_dim_incremental_merge"))
+    state.merge(t.pageviews)
+    return state.dimension(t.sessions)
+
+
 # ---- data quality --------------------------------------------------------------
 
 def raw_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,3 +57,29 @@ def test_global_rank_matches_single_window(spark):
     w = Window.orderBy(*order)
     plain = df.select("k", F.row_number().over(w), F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in plain.collect()])
+
+
+def test_daily_merge_resumes_without_double_counting(spark, sf0001, tmp_path):
+    from shoplens.plans import model
+    from shoplens.streaming.daily_merge import DailySessionState
+    t = ShopTables(spark, sf0001)
+    state = DailySessionState(spark, str(tmp_path / "state"))
+    first = state.merge(t.pageviews, through="2022-06-30")
+    assert first and max(first).isoformat() <= "2022-06-30"
+    rest = state.merge(t.pageviews)
+    assert rest and min(rest) > max(first)
+    assert state.merge(t.pageviews) == []
+    want = model.session_dimension(t.sessions, t.pageviews)
+    assert_same_rows([tuple(r) for r in state.dimension(t.sessions).collect()], [tuple(r) for r in want.collect()])
+
+
+def test_daily_merge_state_as_of_a_day(spark, sf0001, tmp_path):
+    from shoplens.streaming.daily_merge import DailySessionState
+    t = ShopTables(spark, sf0001)
+    state = DailySessionState(spark, str(tmp_path / "state"))
+    state.merge(t.pageviews)
+    cut = "2022-06-30"
+    early = t.pageviews.filter(F.to_date("created_at") <= F.lit(cut).cast("date"))
+    want = early.groupBy("website_session_id").agg(
+        F.count(F.lit(1)), F.min("website_pageview_id"), F.min_by("pageview_url", "website_pageview_id"))
+    assert_same_rows([tuple(r) for r in state.state_as_of(cut).collect()], [tuple(r) for r in want.collect()])
