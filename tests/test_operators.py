@@ -83,3 +83,19 @@ def test_daily_merge_state_as_of_a_day(spark, sf0001, tmp_path):
     want = early.groupBy("website_session_id").agg(
         F.count(F.lit(1)), F.min("website_pageview_id"), F.min_by("pageview_url", "website_pageview_id"))
     assert_same_rows([tuple(r) for r in state.state_as_of(cut).collect()], [tuple(r) for r in want.collect()])
+
+
+def test_user_sequences_do_not_depend_on_splitting(spark, sf001):
+    from shoplens.plans import behaviour, model, views
+    t = ShopTables(spark, sf001)
+    # hot_rows=3 sends the monitoring account and every user with more than three
+    # sessions or orders through the range-splitting path.
+    pairs = [
+        (behaviour.days_to_second_session(t.sessions, hot_rows=3), behaviour.days_to_second_session(t.sessions)),
+        (behaviour.days_to_return(t.sessions, hot_rows=3), behaviour.days_to_return(t.sessions)),
+    ]
+    dim = model.session_dimension(t.sessions, t.pageviews)
+    fact = model.fact_orders(t.orders)
+    pairs.append((views.customer_loyalty(fact, dim, hot_rows=2), views.customer_loyalty(fact, dim)))
+    for split, plain in pairs:
+        assert_same_rows([tuple(r) for r in split.collect()], [tuple(r) for r in plain.collect()])
