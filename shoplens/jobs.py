@@ -360,6 +360,18 @@ def referrer_host_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.referrer_host_traffic(t.sessions, t.orders)
 
 
+def landing_page_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly share of new-visitor sessions per landing page."""
+    t = _tables(spark, data_dir)
+    return measures.landing_page_trend(t.sessions, t.pageviews)
+
+
+def product_launch_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly orders and revenue per product by weeks since launch."""
+    t = _tables(spark, data_dir)
+    return measures.product_launch_sales(t.products, t.orders)
+
+
 def approx_daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct visitors per day."""
     return measures.approx_daily_unique_visitors(_tables(spark, data_dir).sessions)

@@ -385,3 +385,37 @@ def first_last_touch_attribution(sessions: DataFrame, orders: DataFrame, unknown
         F.coalesce(F.sum(F.when(F.col("c.is_first") == 0, F.col("price_usd"))), F.lit(0)).cast(MONEY_SUM)
         .alias("last_touch_revenue_usd"))
     return agg
+
+
+def landing_page_trend(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
+    """Weekly share of new-visitor sessions landing on each page, to follow test rollouts.
+
+    Weeks start on Monday, by session start; a session's landing page is the
+    URL of its lowest pageview id. Output: week_start, landing_page,
+    sessions, share (of that week's new-visitor sessions with pageviews).
+    """
+    landing = session_summary(pageviews).select("website_session_id", "landing_page")
+    new = sessions.filter(F.col("is_repeat_session") == 0).select(
+        "website_session_id", C.week_start_monday("created_at").alias("week_start"))
+    per = new.join(landing, "website_session_id", "inner").groupBy("week_start", "landing_page").agg(
+        F.count(F.lit(1)).alias("sessions"))
+    weekly = per.groupBy("week_start").agg(F.sum("sessions").alias("_week"))
+    return per.join(weekly, "week_start", "inner").select(
+        "week_start", "landing_page", "sessions", C.ratio(F.col("sessions"), F.col("_week")).alias("share"))
+
+
+def product_launch_sales(products: DataFrame, orders: DataFrame) -> DataFrame:
+    """Weekly orders and revenue per primary product, counted in weeks since its launch.
+
+    Orders before the product's launch are left out. The catalogue is small
+    and fixed, so it is broadcast.
+    """
+    cat = F.broadcast(products.select("product_id", "product_name", F.col("created_at").alias("_launch")))
+    rows = orders.select(F.col("primary_product_id").alias("product_id"), "created_at", "price_usd") \
+        .join(cat, "product_id", "inner").filter(F.col("created_at") >= F.col("_launch"))
+    week = C.week_start_monday("created_at")
+    launch_week = C.week_start_monday("_launch")
+    agg = rows.groupBy("product_id", "product_name", week.alias("week_start"),
+                       (F.datediff(week, launch_week) / 7).cast("int").alias("weeks_since_launch")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("price_usd").cast(MONEY_SUM).alias("revenue_usd"))
+    return agg
