@@ -372,6 +372,12 @@ def product_launch_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.product_launch_sales(t.products, t.orders)
 
 
+def channel_mix_by_landing_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and conversion per channel and landing page."""
+    t = _tables(spark, data_dir)
+    return measures.channel_mix_by_landing_page(t.sessions, t.pageviews, t.orders)
+
+
 def approx_daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct visitors per day."""
     return measures.approx_daily_unique_visitors(_tables(spark, data_dir).sessions)

@@ -419,3 +419,24 @@ def product_launch_sales(products: DataFrame, orders: DataFrame) -> DataFrame:
                        (F.datediff(week, launch_week) / 7).cast("int").alias("weeks_since_launch")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("price_usd").cast(MONEY_SUM).alias("revenue_usd"))
     return agg
+
+
+def channel_mix_by_landing_page(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """Sessions and conversion per (channel, landing page), to see which traffic each lander received.
+
+    Modelled sessions only (at least one pageview); a session converts if it
+    has an order. Output: channel_group, landing_page, sessions,
+    converted_sessions, conversion_rate, channel_share (of the landing
+    page's sessions).
+    """
+    landing = session_summary(pageviews).select("website_session_id", "landing_page")
+    ordered = orders.select("website_session_id").distinct().withColumn("_o", F.lit(1))
+    rows = (sessions.select("website_session_id", C.channel_group().alias("channel_group"))
+            .join(landing, "website_session_id", "inner").join(ordered, "website_session_id", "left"))
+    per = rows.groupBy("channel_group", "landing_page").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count("_o").alias("converted_sessions"))
+    page = per.groupBy("landing_page").agg(F.sum("sessions").alias("_page"))
+    return per.join(page, "landing_page", "inner").select(
+        "channel_group", "landing_page", "sessions", "converted_sessions",
+        C.ratio(F.col("converted_sessions"), F.col("sessions")).alias("conversion_rate"),
+        C.ratio(F.col("sessions"), F.col("_page")).alias("channel_share"))
