@@ -378,6 +378,12 @@ def channel_mix_by_landing_page(spark: SparkSession, data_dir: str) -> DataFrame
     return measures.channel_mix_by_landing_page(t.sessions, t.pageviews, t.orders)
 
 
+def product_refund_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly refund rate per product against its trailing average, with spike flags."""
+    t = _tables(spark, data_dir)
+    return measures.product_refund_spikes(t.order_items, t.refunds)
+
+
 def approx_daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct visitors per day."""
     return measures.approx_daily_unique_visitors(_tables(spark, data_dir).sessions)

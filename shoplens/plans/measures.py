@@ -440,3 +440,27 @@ def channel_mix_by_landing_page(sessions: DataFrame, pageviews: DataFrame, order
         "channel_group", "landing_page", "sessions", "converted_sessions",
         C.ratio(F.col("converted_sessions"), F.col("sessions")).alias("conversion_rate"),
         C.ratio(F.col("sessions"), F.col("_page")).alias("channel_share"))
+
+
+def product_refund_spikes(items: DataFrame, refunds: DataFrame, trailing_weeks: int = 8,
+                          factor: float = 2.0, min_refunds: int = 3) -> DataFrame:
+    """Weekly refund rate per product against its trailing average, flagging spikes.
+
+    Items are grouped by product and the Monday week of their order; the
+    trailing rate pools the previous ``trailing_weeks`` weeks that had items
+    (refunded items / items). A week is a spike when its rate exceeds
+    ``factor`` times the trailing rate and it has at least ``min_refunds``
+    refunded items. The window runs per product over weekly rows, so it is
+    bounded by the calendar.
+    """
+    rows = items.select("order_item_id", "product_id", "created_at") \
+        .join(_refunds_per_item(refunds), "order_item_id", "left")
+    weekly = rows.groupBy("product_id", C.week_start_monday("created_at").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("items"), F.count("_refund").alias("refunded_items"))
+    w = Window.partitionBy("product_id").orderBy("week_start").rowsBetween(-trailing_weeks, -1)
+    out = (weekly.withColumn("_ti", F.sum("items").over(w)).withColumn("_tr", F.sum("refunded_items").over(w)))
+    rate = C.ratio(F.col("refunded_items"), F.col("items"))
+    trailing = C.ratio(F.col("_tr"), F.col("_ti"))
+    spike = F.coalesce((rate > F.lit(factor) * trailing) & (F.col("refunded_items") >= min_refunds), F.lit(False))
+    return out.select("product_id", "week_start", "items", "refunded_items", rate.alias("refund_rate"),
+                      trailing.alias("trailing_refund_rate"), spike.alias("is_spike"))
