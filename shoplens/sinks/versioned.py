@@ -81,7 +81,7 @@ class VersionedStore:
                 count = 0
             rows.append((self.run_id, now, table, path, count))
         manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
-        manifest.write.mode("append").parquet(self.manifest_path)
+        manifest.coalesce(1).write.mode("append").parquet(self.manifest_path)
         return self.spark.createDataFrame([(t, c) for _, _, t, _, c in rows], "table_name string, row_count long")
 
     def current_paths(self) -> DataFrame:

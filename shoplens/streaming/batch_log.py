@@ -89,7 +89,7 @@ class BatchLog:
         df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.spark.createDataFrame([(int(batch_id), path, now)], LOG_SCHEMA) \
-            .write.mode("append").parquet(self.manifest)
+            .coalesce(1).write.mode("append").parquet(self.manifest)
         return True
 
 

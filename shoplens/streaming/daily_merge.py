@@ -151,7 +151,7 @@ class DailySessionState:
             .unionByName(newest).write.mode("errorifexists").parquet(snapshot)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(d, f"{path}/batch_day={d.isoformat()}", now, snapshot) for d in days]
-        self.spark.createDataFrame(rows, DAY_LOG_SCHEMA).write.mode("append").parquet(self.manifest)
+        self.spark.createDataFrame(rows, DAY_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest)
         return days
 
     def dimension(self, sessions: DataFrame) -> DataFrame:
