@@ -9,6 +9,8 @@ ranges, pages or segments.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import (attribution, behaviour, bounce, experiments, funnels, measures, model, paths,
@@ -24,6 +26,16 @@ def _tables(spark: SparkSession, data_dir: str) -> ShopTables:
     return ShopTables(spark, data_dir)
 
 
+def _store_root(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where a job keeps its versioned output for one source folder, under the shared folder.
+
+    Keyed by the source so that runs over different inputs never share a
+    manifest or a "current" version.
+    """
+    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/shoplens/{job}/source={source}"
+
+
 def _dim(t: ShopTables) -> DataFrame:
     return model.session_dimension(t.sessions, t.pageviews)
 
@@ -435,7 +447,7 @@ def raw_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referential_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphan rows and keys per table link; orphans go to a quarantine folder."""
-    return quality.referential_check(spark, data_dir, f"{shared_dir(spark)}/shoplens/referential_quarantine")
+    return quality.referential_check(spark, data_dir, _store_root(spark, "referential_quarantine", data_dir))
 
 
 def order_item_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -451,20 +463,20 @@ def table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_load_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated load of the raw tables with quarantine and per-table counts."""
-    return quality.raw_load_validate(spark, data_dir, f"{shared_dir(spark)}/shoplens/raw_validated")
+    return quality.raw_load_validate(spark, data_dir, _store_root(spark, "raw_validated", data_dir))
 
 
 # ---- warehouse -----------------------------------------------------------------
 
-def _warehouse_root(spark: SparkSession) -> str:
-    """Where the versioned warehouse lives: under the cluster's shared folder."""
-    return f"{shared_dir(spark)}/shoplens/warehouse"
+def _warehouse_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the versioned warehouse of one source folder lives, under the shared folder."""
+    return _store_root(spark, "warehouse", data_dir)
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh of the star schema; one row per written table with its row count."""
     t = _tables(spark, data_dir)
-    root = _warehouse_root(spark)
+    root = _warehouse_root(spark, data_dir)
     built = warehouse.build_warehouse(t, root)
     warehouse.publish_views(spark, t, root)
     return built
@@ -473,7 +485,7 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def reporting_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse and republish the five reporting views with their sizes."""
     t = _tables(spark, data_dir)
-    root = _warehouse_root(spark)
+    root = _warehouse_root(spark, data_dir)
     warehouse.build_warehouse(t, root)
     return warehouse.publish_views(spark, t, root)
 
@@ -488,7 +500,7 @@ def dump_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump lines routed to their INSERT block's table, written one folder per table."""
     routed = dump.dump_split(_tables(spark, data_dir).dump_lines)
-    store = VersionedStore(spark, f"{shared_dir(spark)}/shoplens/dump_split")
+    store = VersionedStore(spark, _store_root(spark, "dump_split", data_dir))
     back = store.write("lines", routed, partition_by=["table_name"])
     store.commit()
     return back.select("table_name", "file_name", "line_no", "line")
@@ -502,7 +514,7 @@ def dump_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole ingestion: typed raw tables and rejects written; accepted records returned."""
     lines = _tables(spark, data_dir).dump_lines
-    store = VersionedStore(spark, f"{shared_dir(spark)}/shoplens/dump_ingest")
+    store = VersionedStore(spark, _store_root(spark, "dump_ingest", data_dir))
     records = store.write("records", dump.accepted_records(lines))
     store.write("rejects", dump.dump_rejects(lines))
     for name in dump.DUMP_TABLES:
