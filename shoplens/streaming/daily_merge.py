@@ -30,6 +30,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -136,19 +137,24 @@ class DailySessionState:
                            F.col("first.pageview_url").alias("landing_page")))
         run = uuid.uuid4().hex
         path = f"{self.root}/days/run={run}"
-        # One file per day; AQE splits a day that is much larger than the others.
-        running.hint("rebalance", "batch_day").write.mode("errorifexists").partitionBy("batch_day").parquet(path)
-        written_schema = T.StructType(list(STATE_SCHEMA.fields) + [T.StructField("batch_day", T.DateType())])
-        written = self.spark.read.schema(written_schema).parquet(path)
-        days = [r["batch_day"] for r in written.select("batch_day").distinct().orderBy("batch_day").collect()]
-        if not days:
-            return []
-        newest = written.groupBy("website_session_id").agg(
-            F.max_by(F.struct(*STATE_SCHEMA.fieldNames()[1:]), "batch_day").alias("s")).select(
-            "website_session_id", "s.*")
-        snapshot = f"{self.root}/snapshots/run={run}"
-        current.join(newest.select("website_session_id"), "website_session_id", "left_anti") \
-            .unionByName(newest).write.mode("errorifexists").parquet(snapshot)
+        # Kept for the length of this merge only: the day files, the list of
+        # days and the snapshot all come from it without reading the files back.
+        running = running.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # One file per day; AQE splits a day that is much larger than the others.
+            running.hint("rebalance", "batch_day").write.mode("errorifexists").partitionBy("batch_day") \
+                .parquet(path)
+            days = [r["batch_day"] for r in running.select("batch_day").distinct().orderBy("batch_day").collect()]
+            if not days:
+                return []
+            newest = running.groupBy("website_session_id").agg(
+                F.max_by(F.struct(*STATE_SCHEMA.fieldNames()[1:]), "batch_day").alias("s")).select(
+                "website_session_id", "s.*")
+            snapshot = f"{self.root}/snapshots/run={run}"
+            current.join(newest.select("website_session_id"), "website_session_id", "left_anti") \
+                .unionByName(newest).write.mode("errorifexists").parquet(snapshot)
+        finally:
+            running.unpersist()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(d, f"{path}/batch_day={d.isoformat()}", now, snapshot) for d in days]
         self.spark.createDataFrame(rows, DAY_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest)
