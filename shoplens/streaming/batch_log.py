@@ -37,6 +37,7 @@ class BatchLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._committed: list[tuple[int, str]] | None = None
 
     @property
     def manifest(self) -> str:
@@ -51,13 +52,18 @@ class BatchLog:
     def committed(self) -> list[tuple[int, str]]:
         """(batch_id, path) of the first committed attempt of each batch, in batch order.
 
-        This is metadata: one small row per micro-batch.
+        This is metadata: one small row per micro-batch. It is read from the
+        manifest once per log object and then kept up to date by ``append``
+        (the streaming query is the log's only writer).
         """
-        entries = self._entries()
-        if entries is None:
-            return []
-        first = entries.groupBy("batch_id").agg(F.min_by("path", "committed_at").alias("path"))
-        return [(r["batch_id"], r["path"]) for r in first.orderBy("batch_id").collect()]
+        if self._committed is None:
+            entries = self._entries()
+            if entries is None:
+                self._committed = []
+            else:
+                first = entries.groupBy("batch_id").agg(F.min_by("path", "committed_at").alias("path"))
+                self._committed = [(r["batch_id"], r["path"]) for r in first.orderBy("batch_id").collect()]
+        return list(self._committed)
 
     def has_batch(self, batch_id: int) -> bool:
         return any(b == batch_id for b, _ in self.committed())
@@ -90,6 +96,7 @@ class BatchLog:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.spark.createDataFrame([(int(batch_id), path, now)], LOG_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(self.manifest)
+        self._committed = sorted(self.committed() + [(int(batch_id), path)])
         return True
 
 
