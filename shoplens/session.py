@@ -42,15 +42,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder all executors can reach, as named by ``spark.checkpoint.dir``.
 
     The cluster's setting wins. Only when it is unset (a local test session)
-    is a fresh local folder created and registered as the checkpoint folder.
+    is a fresh local folder created and registered as the context's
+    checkpoint folder, where later calls find it again.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-"))
         configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="shoplens-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
+    elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
