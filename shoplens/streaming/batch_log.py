@@ -7,6 +7,12 @@ committed attempt of every batch id, so a re-run batch is ignored and a batch
 that died before its manifest row is invisible. Nothing is overwritten or
 deleted.
 
+A log can be compacted: all committed batches up to some id are rewritten
+once into a base folder (partitioned by event day when the log has one),
+recorded in a second manifest. Readers use the newest base plus the batches
+after it, so the number of folders read stays small and joins on the day
+column prune the base to the days they need.
+
 ``UpsertLog`` adds merge-by-key on top: every batch writes the full new rows
 of the keys it changed, and the current table holds, per key, the row of the
 highest batch id.
@@ -28,16 +34,24 @@ LOG_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()),
 ])
+BASE_SCHEMA = T.StructType([
+    T.StructField("upto_batch", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("committed_at", T.TimestampNTZType()),
+])
 
 
 class BatchLog:
     """Append-only table made of micro-batch outputs, each visible exactly once."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, day_of: str | None = None):
+        """``day_of`` names a timestamp column; compacted bases are partitioned by its day."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.day_of = day_of
         self._committed: list[tuple[int, str]] | None = None
+        self._base: tuple[int, str] | None | bool = False
 
     @property
     def manifest(self) -> str:
@@ -68,17 +82,86 @@ class BatchLog:
     def has_batch(self, batch_id: int) -> bool:
         return any(b == batch_id for b, _ in self.committed())
 
-    def read(self, with_batch_id: bool = False) -> DataFrame:
-        """All committed rows (optionally with their ``batch_id``), as one scan over their folders."""
-        paths = [p for _, p in self.committed()]
-        if not paths:
-            empty = self.spark.createDataFrame([], self.schema)
-            return empty.withColumn("batch_id", F.lit(None).cast("long")) if with_batch_id else empty
-        df = self.spark.read.schema(self.schema).parquet(*paths)
-        if with_batch_id:
-            df = df.withColumn("batch_id", F.regexp_extract(F.col("_metadata.file_path"), r"/batch=(\d+)/", 1)
-                               .cast("long"))
-        return df
+    @property
+    def bases_manifest(self) -> str:
+        return f"{self.root}/_bases"
+
+    def base(self) -> tuple[int, str] | None:
+        """(last batch id included, path) of the newest compacted base, if any."""
+        if self._base is False:
+            try:
+                rows = (self.spark.read.schema(BASE_SCHEMA).parquet(self.bases_manifest)
+                        .orderBy(F.col("upto_batch").desc(), F.col("committed_at").asc()).limit(1).collect())
+                self._base = (rows[0]["upto_batch"], rows[0]["path"]) if rows else None
+            except AnalysisException:
+                self._base = None
+        return self._base
+
+    def _day_schema(self) -> T.StructType:
+        return T.StructType(list(self.schema.fields) + [T.StructField("_day", T.DateType())])
+
+    def read(self, with_batch_id: bool = False, with_day: bool = False) -> DataFrame:
+        """All committed rows: the newest base plus the batches after it.
+
+        ``with_batch_id`` adds each row's batch id (rows of a base carry the
+        base's last batch id, which keeps "latest batch wins" merges right);
+        ``with_day`` adds the event day of a day-keyed log.
+        """
+        base = self.base()
+        upto = base[0] if base else -1
+        paths = [p for b, p in self.committed() if b > upto]
+        frames = []
+        if base:
+            if self.day_of:
+                df = self.spark.read.schema(self._day_schema()).parquet(base[1])
+            else:
+                df = self.spark.read.schema(self.schema).parquet(base[1])
+            if with_batch_id:
+                df = df.withColumn("batch_id", F.lit(upto).cast("long"))
+            frames.append(df)
+        if paths:
+            df = self.spark.read.schema(self.schema).parquet(*paths)
+            if self.day_of:
+                df = df.withColumn("_day", F.to_date(self.day_of))
+            if with_batch_id:
+                df = df.withColumn("batch_id", F.regexp_extract(F.col("_metadata.file_path"), r"/batch=(\d+)/", 1)
+                                   .cast("long"))
+            frames.append(df)
+        if not frames:
+            schema = self._day_schema() if self.day_of else self.schema
+            empty = self.spark.createDataFrame([], schema)
+            frames.append(empty.withColumn("batch_id", F.lit(None).cast("long")) if with_batch_id else empty)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        if self.day_of and not with_day:
+            out = out.drop("_day")
+        return out
+
+    def compact(self, upto_batch: int) -> None:
+        """Rewrite every committed row up to ``upto_batch`` into a new base folder.
+
+        Runs as one job; per-batch folders are left in place (the base manifest
+        says which batches the base covers).
+        """
+        if upto_batch <= (self.base() or (-1, ""))[0]:
+            return
+        rows = self.read(with_batch_id=True, with_day=True)
+        rows = rows.filter(F.col("batch_id") <= F.lit(upto_batch)).drop("batch_id")
+        path = f"{self.root}/base/upto={upto_batch}-{uuid.uuid4().hex}"
+        if self.day_of:
+            rows.hint("rebalance", "_day").write.mode("errorifexists").partitionBy("_day").parquet(path)
+        else:
+            rows.write.mode("errorifexists").parquet(path)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.spark.createDataFrame([(int(upto_batch), path, now)], BASE_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(self.bases_manifest)
+        self._base = (int(upto_batch), path)
+
+    def maybe_compact(self, batch_id: int, every: int) -> None:
+        """Compact when ``every`` batches have been committed since the last base."""
+        if every and batch_id - (self.base() or (-1, ""))[0] >= every:
+            self.compact(batch_id)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The committed rows of one batch (empty if that batch is not committed)."""
@@ -107,8 +190,22 @@ class UpsertLog(BatchLog):
         super().__init__(spark, root, schema)
         self.keys = list(keys)
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        w = Window.partitionBy(*self.keys).orderBy(F.col("batch_id").desc())
+        return rows.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") == 1).drop("_k")
+
     def current(self) -> DataFrame:
         """Per key, the row written by the highest batch id."""
-        rows = self.read(with_batch_id=True)
-        w = Window.partitionBy(*self.keys).orderBy(F.col("batch_id").desc())
-        return rows.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") == 1).drop("_k", "batch_id")
+        return self._latest(self.read(with_batch_id=True)).drop("batch_id")
+
+    def compact(self, upto_batch: int) -> None:
+        """Rewrite the newest row of every key up to ``upto_batch`` into a new base."""
+        if upto_batch <= (self.base() or (-1, ""))[0]:
+            return
+        rows = self.read(with_batch_id=True).filter(F.col("batch_id") <= F.lit(upto_batch))
+        path = f"{self.root}/base/upto={upto_batch}-{uuid.uuid4().hex}"
+        self._latest(rows).drop("batch_id").write.mode("errorifexists").parquet(path)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.spark.createDataFrame([(int(upto_batch), path, now)], BASE_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(self.bases_manifest)
+        self._base = (int(upto_batch), path)

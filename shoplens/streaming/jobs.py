@@ -57,7 +57,8 @@ class StreamSettings:
     ``available_now=True`` processes everything that has arrived and stops
     (a scheduled incremental run); otherwise it runs every
     ``processing_time`` until stopped. ``max_files_per_trigger`` bounds the
-    size of one micro-batch.
+    size of one micro-batch. Every ``compact_every`` batches the stored logs
+    are compacted into one base folder each.
     """
 
     source_dir: str
@@ -66,6 +67,7 @@ class StreamSettings:
     max_files_per_trigger: int | None = None
     available_now: bool = True
     processing_time: str = "1 minute"
+    compact_every: int = 20
 
 
 def read_stream(spark: SparkSession, settings: StreamSettings, table: str) -> DataFrame:
@@ -85,18 +87,28 @@ def _run(stream: DataFrame, settings: StreamSettings, handler, name: str) -> Non
         query.awaitTermination()
 
 
-def _store_new(log: BatchLog, batch: DataFrame, batch_id: int, key: str, transform=None) -> DataFrame:
-    """Append the batch's not-yet-stored rows to ``log`` once; return this batch's stored rows."""
+def _store_new(log: BatchLog, batch: DataFrame, batch_id: int, key: str, settings: StreamSettings,
+               transform=None) -> DataFrame:
+    """Append the batch's not-yet-stored rows to ``log`` once; return this batch's stored rows.
+
+    Repeats are exact copies, so a repeat has its original's event day: the
+    anti join reads only the stored days the batch touches (the compacted
+    base is partitioned by day, so those are the only files read from it).
+    """
     if not log.has_batch(batch_id):
-        new = batch.dropDuplicates([key]).join(log.read().select(key), key, "left_anti")
+        fresh = batch.dropDuplicates([key]).withColumn("_day", F.to_date(log.day_of))
+        days = fresh.select("_day").distinct()
+        stored = log.read(with_day=True).join(F.broadcast(days), "_day", "left_semi").select("_day", key)
+        new = fresh.join(stored, ["_day", key], "left_anti").drop("_day")
         if transform is not None:
             new = transform(new)
         log.append(new, batch_id)
+        log.maybe_compact(batch_id, settings.compact_every)
     return log.read_batch(batch_id)
 
 
 def pageview_log(spark: SparkSession, root: str) -> BatchLog:
-    return BatchLog(spark, f"{root}/pageviews", SCHEMAS[PAGEVIEWS])
+    return BatchLog(spark, f"{root}/pageviews", SCHEMAS[PAGEVIEWS], day_of="created_at")
 
 
 def ingest_pageviews(spark: SparkSession, settings: StreamSettings) -> BatchLog:
@@ -104,7 +116,7 @@ def ingest_pageviews(spark: SparkSession, settings: StreamSettings) -> BatchLog:
     log = pageview_log(spark, settings.root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _store_new(log, batch, batch_id, "website_pageview_id")
+        _store_new(log, batch, batch_id, "website_pageview_id", settings)
 
     _run(read_stream(spark, settings, PAGEVIEWS), settings, handle, "pageview_ingest")
     return log
@@ -119,14 +131,16 @@ def hourly_page_counts(spark: SparkSession, settings: StreamSettings) -> UpsertL
     def handle(batch: DataFrame, batch_id: int) -> None:
         if out.has_batch(batch_id):
             return
-        new = _store_new(log, batch, batch_id, "website_pageview_id")
-        touched = new.select(hour.alias("hour_start"), "pageview_url").distinct()
-        stored = log.read().withColumn("hour_start", hour)
-        counts = (stored.join(touched, ["hour_start", "pageview_url"], "left_semi")
+        new = _store_new(log, batch, batch_id, "website_pageview_id", settings)
+        touched = new.select(F.to_date("created_at").alias("_day"), hour.alias("hour_start"),
+                             "pageview_url").distinct()
+        stored = log.read(with_day=True).withColumn("hour_start", hour)
+        counts = (stored.join(touched, ["_day", "hour_start", "pageview_url"], "left_semi")
                   .groupBy("hour_start", "pageview_url")
                   .agg(F.count(F.lit(1)).alias("pageviews"),
                        F.count_distinct("website_session_id").alias("sessions")))
         out.append(counts, batch_id)
+        out.maybe_compact(batch_id, settings.compact_every)
 
     _run(read_stream(spark, settings, PAGEVIEWS), settings, handle, "hourly_page_counts")
     return out
@@ -146,7 +160,7 @@ def session_activity(spark: SparkSession, settings: StreamSettings, sessions: Da
     def handle(batch: DataFrame, batch_id: int) -> None:
         if out.has_batch(batch_id):
             return
-        new = _store_new(log, batch, batch_id, "website_pageview_id")
+        new = _store_new(log, batch, batch_id, "website_pageview_id", settings)
         touched = new.select("website_session_id").distinct()
         per = (log.read().join(touched, "website_session_id", "left_semi")
                .groupBy("website_session_id")
@@ -157,6 +171,7 @@ def session_activity(spark: SparkSession, settings: StreamSettings, sessions: Da
             F.when(F.col("total_pageviews") == 1, 1).otherwise(0).cast("int").alias("is_bounced"),
             "session_date", "channel_group")
         out.append(rows, batch_id)
+        out.maybe_compact(batch_id, settings.compact_every)
 
     _run(read_stream(spark, settings, PAGEVIEWS), settings, handle, "session_activity")
     return out
@@ -165,7 +180,7 @@ def session_activity(spark: SparkSession, settings: StreamSettings, sessions: Da
 def order_revenue_by_channel(spark: SparkSession, settings: StreamSettings, sessions: DataFrame,
                              unknown: str = "unknown") -> UpsertLog:
     """Running daily orders and revenue per channel from arriving orders."""
-    log = BatchLog(spark, f"{settings.root}/orders", ENRICHED_ORDER_SCHEMA)
+    log = BatchLog(spark, f"{settings.root}/orders", ENRICHED_ORDER_SCHEMA, day_of="created_at")
     out = UpsertLog(spark, f"{settings.root}/order_revenue_by_channel", ORDER_REVENUE_SCHEMA,
                     ["order_date", "channel_group"])
     chan = sessions.select("website_session_id", C.channel_group().alias("_channel"))
@@ -177,14 +192,15 @@ def order_revenue_by_channel(spark: SparkSession, settings: StreamSettings, sess
     def handle(batch: DataFrame, batch_id: int) -> None:
         if out.has_batch(batch_id):
             return
-        new = _store_new(log, batch, batch_id, "order_id", enrich)
-        touched = new.select(F.to_date("created_at").alias("order_date"), "channel_group").distinct()
-        totals = (log.read().withColumn("order_date", F.to_date("created_at"))
-                  .join(touched, ["order_date", "channel_group"], "left_semi")
+        new = _store_new(log, batch, batch_id, "order_id", settings, enrich)
+        touched = new.select(F.to_date("created_at").alias("_day"), "channel_group").distinct()
+        totals = (log.read(with_day=True).join(touched, ["_day", "channel_group"], "left_semi")
+                  .withColumn("order_date", F.col("_day"))
                   .groupBy("order_date", "channel_group")
                   .agg(F.count(F.lit(1)).alias("orders"),
                        F.sum("price_usd").cast("decimal(22,2)").alias("revenue_usd")))
         out.append(totals, batch_id)
+        out.maybe_compact(batch_id, settings.compact_every)
 
     _run(read_stream(spark, settings, ORDERS), settings, handle, "order_revenue_by_channel")
     return out

@@ -53,3 +53,29 @@ def test_warehouse_rebuild_writes_the_same_rows(spark, sf0001, tmp_path):
     published = dict(tuple(r) for r in warehouse.publish_views(spark, t, root).collect())
     assert set(published) == set(warehouse.REPORTING_VIEWS)
     assert spark.table("customer_cohorts").count() == published["customer_cohorts"]
+
+
+def test_compacted_log_reads_base_and_later_batches(spark, tmp_path):
+    import datetime as dt
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("at", T.TimestampNTZType())])
+    log = BatchLog(spark, str(tmp_path / "log"), schema, day_of="at")
+    day = dt.datetime(2024, 1, 1, 12, 0)
+    for b in range(3):
+        log.append(spark.createDataFrame([(b, day + dt.timedelta(days=b))], schema), b)
+    log.compact(1)
+    assert log.base()[0] == 1
+    assert not log.append(spark.createDataFrame([(9, day)], schema), 1)
+    assert sorted(r["k"] for r in log.read().collect()) == [0, 1, 2]
+    days = sorted(r["_day"] for r in log.read(with_day=True).collect())
+    assert days == [dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
+    reopened = BatchLog(spark, str(tmp_path / "log"), schema, day_of="at")
+    assert reopened.base()[0] == 1 and reopened.read().count() == 3
+
+
+def test_compacted_upsert_log_keeps_latest_row_per_key(spark, tmp_path):
+    log = UpsertLog(spark, str(tmp_path / "up"), SCHEMA, ["k"])
+    log.append(spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA), 0)
+    log.append(spark.createDataFrame([(2, "B")], SCHEMA), 1)
+    log.compact(1)
+    log.append(spark.createDataFrame([(1, "A2")], SCHEMA), 2)
+    assert sorted(tuple(r) for r in log.current().collect()) == [(1, "A2"), (2, "B")]
