@@ -67,7 +67,7 @@ class StreamSettings:
     max_files_per_trigger: int | None = None
     available_now: bool = True
     processing_time: str = "1 minute"
-    compact_every: int = 20
+    compact_every: int = 100
 
 
 def read_stream(spark: SparkSession, settings: StreamSettings, table: str) -> DataFrame:
