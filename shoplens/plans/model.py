@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 from shoplens.functions import columns as C
 from shoplens.operators.sessions import session_summary
 
-DIM_COLUMNS = ["session_id", "session_date", "landing_page", "total_pageviews", "is_bounced",
-               "traffic_source", "traffic_campaign", "device_type", "referrer_domain", "is_returning"]
-
-
 def dim_session_activity(sessions: DataFrame, pageviews: DataFrame, keep_referer: bool = False) -> DataFrame:
     """One row per session that has at least one pageview.
 

@@ -48,6 +48,7 @@ def test_warehouse_rebuild_writes_the_same_rows(spark, sf0001, tmp_path):
     once = dict(tuple(r) for r in warehouse.build_warehouse(t, root).collect())
     twice = dict(tuple(r) for r in warehouse.build_warehouse(t, root).collect())
     assert once == twice and once["dim_date"] == 1461
+    assert set(once) == set(warehouse.WAREHOUSE_TABLES)
     store = VersionedStore(spark, root)
     assert store.current("fact_orders").count() == once["fact_orders"]
     published = dict(tuple(r) for r in warehouse.publish_views(spark, t, root).collect())
