@@ -162,6 +162,12 @@ def funnel_by_entry_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.funnel_by_entry_page(t.sessions, t.pageviews)
 
 
+def funnel_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkout funnel per device type over all sessions."""
+    t = _tables(spark, data_dir)
+    return funnels.funnel_by_device(t.sessions, t.pageviews)
+
+
 def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions reaching each checkout step after viewing each product page."""
     return funnels.product_funnel(_tables(spark, data_dir).pageviews)

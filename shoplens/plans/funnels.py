@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import columns as C
 from shoplens.operators.sequence import DEFAULT_HOT_ROWS, sequence_within
-from shoplens.operators.sessions import step_flags, sum_flags
+from shoplens.operators.sessions import SESSION, URL, step_flags, sum_flags
 from shoplens.plans.bounce import pageviews_after, segment
 
 CHECKOUT_STEPS = ["/products", "/the-woolly-otter", "/cart", "/shipping", "/billing", "/thank-you-for-your-order"]
@@ -92,6 +92,61 @@ def funnel_by_entry_page(sessions: DataFrame, pageviews: DataFrame, steps: Seque
                           *_chain_rates(names, step_names, "total_sessions", rounded=True))
 
 
+# Device funnel: each step with the URLs that reach it. The product step is any
+# of the shop's four product pages; billing has two page versions.
+DEVICE_STEPS = [
+    ("products", ["/products"]),
+    ("product_page", ["/the-woolly-otter", "/the-velvet-fox", "/the-cocoa-koala", "/the-harbor-seal-mini"]),
+    ("cart", ["/cart"]),
+    ("shipping", ["/shipping"]),
+    ("billing", ["/billing", "/billing-2"]),
+    ("thank_you", ["/thank-you-for-your-order"]),
+]
+
+
+def clean_tag(c: Column | str) -> Column:
+    """Lower-cased, trimmed tag; empty strings become NULL."""
+    v = F.lower(F.trim(F.col(c) if isinstance(c, str) else c))
+    return F.when(v != F.lit(""), v)
+
+
+def clean_path(c: Column | str) -> Column:
+    """Lower-cased, trimmed URL path without trailing slashes ('/' stays '/')."""
+    v = F.lower(F.trim(F.col(c) if isinstance(c, str) else c))
+    stripped = F.regexp_replace(v, "/+$", "")
+    return F.when(stripped == F.lit(""), v).otherwise(stripped)
+
+
+def funnel_by_device(sessions: DataFrame, pageviews: DataFrame,
+                     steps: Sequence[tuple[str, Sequence[str]]] = DEVICE_STEPS) -> DataFrame:
+    """Checkout funnel per device type over all sessions, to see where each device drops out.
+
+    A session is at a step if it ever viewed one of the step's pages (URLs
+    compared after trimming, lower-casing and dropping trailing slashes), in
+    any order, so a rate can exceed 1. Sessions without pageviews count in
+    ``sessions`` only. Device tags are trimmed and lower-cased; a missing tag
+    is its own NULL group. Rates divide by the previous step's count (the
+    first by all sessions) and are NULL when that count is 0.
+
+    Pageviews are reduced to one flag row per session before the join, so a
+    session with millions of pageviews reaches the join as a single row; the
+    final grouping has one group per device and aggregates map-side.
+    """
+    names = [name for name, _ in steps]
+    counts = [f"{name}_sessions" for name in names]
+    url = clean_path(URL)
+    wanted = sorted({page for _, pages in steps for page in pages})
+    pv = pageviews.select(SESSION, url.alias("_url")).filter(F.col("_url").isin(wanted))
+    flags = pv.groupBy(SESSION).agg(
+        *[F.max(F.when(F.col("_url").isin(list(pages)), F.lit(1)).otherwise(F.lit(0))).alias(col)
+          for (_, pages), col in zip(steps, counts)])
+    per = sessions.select(SESSION, clean_tag("device_type").alias("device_type")) \
+        .join(flags, SESSION, "left")
+    grouped = per.groupBy("device_type").agg(F.count(F.lit(1)).alias("sessions"), *sum_flags(per, counts))
+    rates = _chain_rates([f"to_{name}" for name in names], counts, "sessions")
+    return grouped.select("device_type", "sessions", *counts, *rates)
+
+
 def product_funnel(pageviews: DataFrame, anchors: Sequence[tuple[str, str]] = PRODUCT_ANCHORS,
                    steps: Sequence[tuple[str, str]] = PRODUCT_STEPS, start="2021-12-06",
                    end="2022-03-09") -> DataFrame:

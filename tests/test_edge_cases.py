@@ -183,3 +183,27 @@ def test_upsert_replaces_whole_rows_by_key(spark):
     once = upsert(current, updates, ["k"])
     assert sorted(rows(once)) == [(1, "a"), (2, "B"), (3, "C")]
     assert sorted(rows(upsert(once, updates, ["k"]))) == sorted(rows(once))
+
+
+def test_funnel_by_device_cleans_tags_and_urls(spark):
+    # Made-up sessions: URL and device spellings vary; session 3 has no pageviews.
+    pages = {
+        1: ("desktop", ["/products", "/the-velvet-fox", "/cart/", " /SHIPPING ", "/billing-2", "/thank-you-for-your-order"]),
+        2: (" Mobile", ["/products/", "/products"]),
+        3: ("mobile", []),
+        4: (None, ["/the-cocoa-koala", "/cart", "/cart"]),
+        5: ("", ["/home"]),
+        6: ("desktop", ["/the-woolly-otter"]),
+    }
+    start = D(2024, 3, 1)
+    sessions = [(sid, start, sid, 0, None, None, None, dev, None) for sid, (dev, _) in pages.items()]
+    views = [(sid * 10 + i, start, sid, url) for sid, (_, urls) in pages.items() for i, url in enumerate(urls)]
+    s = spark.createDataFrame(sessions, SCHEMAS[SESSIONS])
+    pv = spark.createDataFrame(views, SCHEMAS[PAGEVIEWS])
+    got = {r[0]: tuple(r[1:]) for r in funnels.funnel_by_device(s, pv).collect()}
+    assert got == {
+        # sessions, six step counts, six step-to-step rates; a step can be reached without the previous one
+        "desktop": (2, 1, 2, 1, 1, 1, 1, 0.5, 2.0, 0.5, 1.0, 1.0, 1.0),
+        "mobile": (2, 1, 0, 0, 0, 0, 0, 0.5, 0.0, None, None, None, None),
+        None: (2, 0, 1, 1, 0, 0, 0, 0.0, None, 1.0, 0.0, None, None),
+    }
