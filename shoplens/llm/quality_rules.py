@@ -22,9 +22,7 @@ from pyspark.sql import functions as F
 SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "[#*$%&|<>]"
 
-# Character classes by the pattern of what is NOT in them; what is left of a text is its white space.
-CLASSES = {"upper": r"[^\p{Lu}]+", "other_letter": r"[\p{Lu}\P{L}]+", "digit": r"[^\p{Nd}]+",
-           "punctuation": r"[^.,;:!?'\"()\-]+", "other": rf"[\p{{L}}\p{{Nd}}.,;:!?'\"()\-{SPACE}]+"}
+CLASSES = ("upper", "space", "digit", "punctuation", "other")  # what is left are other letters
 
 # A common word makes up at least this share of its language's words, so a language has at most 200 of them.
 COMMON_SHARE = 0.005
@@ -68,7 +66,13 @@ def _repeated_words(words: Column) -> Column:
 
 
 def _class_counts(text: Column) -> Column:
-    return F.array(*[F.length(F.regexp_replace(text, other, "")).cast("double") for other in CLASSES.values()])
+    """Characters per class; digits and signs are counted in what remains without letters and white space."""
+    def without(pattern: str, of: Column = text) -> Column:
+        return F.length(F.regexp_replace(of, pattern, "")).cast("double")
+
+    return _let(F.regexp_replace(text, rf"[\p{{L}}{SPACE}]+", ""), lambda rest: F.array(
+        without(r"[^\p{Lu}]+"), without(f"[^{SPACE}]+"), without(r"[^\p{Nd}]+", rest),
+        without(r"[^.,;:!?'\"()\-]+", rest), without(r"[\p{Nd}.,;:!?'\"()\-]+", rest)))
 
 
 def _shares(counts: Column, total: Column) -> Column:
@@ -105,7 +109,7 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
     counts = (rows.select("ref_lang", F.explode(_words(F.col("text"))).alias("word"))
               .groupBy("ref_lang", "word").agg(F.count("*").alias("n")))
     # Word counts per language, and the words that reach the share of it.
-    totals = rows.groupBy("ref_lang").agg(F.sum(F.size(_words(F.col("text")))).alias("n_words"))
+    totals = counts.groupBy("ref_lang").agg(F.sum("n").alias("n_words"))
     common = (counts.join(totals, "ref_lang").where(F.col("n") >= COMMON_SHARE * F.col("n_words"))
               .groupBy("ref_lang").agg(F.array_sort(F.collect_list(
                   F.struct("word", (F.col("n") / F.col("n_words")).alias("share")))).alias("common")))

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import exact_dedup, mixing, near_duplicates, packing, quality_rules
+from shoplens.llm import (exact_dedup, mixing, near_duplicates, packing, quality_classifier, quality_rules,
+                          token_counts, token_store)
 from shoplens.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -63,3 +64,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements and verdict of the quality rules for every document."""
     docs = documents(spark, data_dir)
     return quality_rules.judge(docs, quality_rules.language_references(docs)).select("doc.doc_id", "quality.*")
+
+
+def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens in the title line and in the body of every document."""
+    return token_counts.count_tokens(documents(spark, data_dir), tokenizer_file(BYTE_TOKENIZER))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as binary token shards and read every document back."""
+    return token_store.read_store(token_store.write_store(documents(spark, data_dir), tokenizer_file(BYTE_TOKENIZER),
+                                                          end_id=END_ID))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by a model that never saw the labels of the held-out third."""
+    docs = documents(spark, data_dir)
+    held_out = quality_classifier.fold(F.col("doc_id"), 3) == 1
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out)
+    scores = quality_classifier.score(docs, quality_classifier.train(docs, labels))
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
