@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (exact_dedup, mixing, near_duplicates, packing, quality_classifier, quality_rules,
+                          repeated_passages,
                           token_counts, token_store)
 from shoplens.sources.tables import table_path
 
@@ -85,3 +86,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = quality_classifier.score(docs, quality_classifier.train(docs, labels))
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages of 200 bytes or more that occur elsewhere."""
+    return repeated_passages.remove_repeats(documents(spark, data_dir), length=200, keep_text=False).drop("kept_text")
