@@ -52,6 +52,15 @@ def unpack(packed: bytes) -> Arrays:
     return dict(np.load(io.BytesIO(pa.decompress(packed[8:], size, "zstd", asbytes=True))))
 
 
+def squeeze(names: np.ndarray) -> np.ndarray:
+    """Sorted names as byte planes of their distances, whose upper planes compress to nothing."""
+    return np.diff(names, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.copy()
+
+
+def unsqueeze(planes: np.ndarray) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
+
+
 class ChunkFolder:
     """Named array files in the shared folder, written whole or not at all."""
 
@@ -73,7 +82,10 @@ class ChunkFolder:
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Arrays]]:
-    """Group rows (id, text) into numbered chunks: ids, has_id, ends of the texts and their joined UTF-8 bytes."""
+    """Group rows (id, text, mark) into numbered chunks.
+
+    A chunk has ids, has_id, marks, the ends of the texts and their joined UTF-8 bytes.
+    """
     from pyspark import TaskContext
 
     number, rows, size = TaskContext.get().partitionId() << 24, [], 0
@@ -81,12 +93,12 @@ def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Arrays
     def chunk() -> Arrays:
         ids = [r[0] for r in rows]
         return {"ids": np.array([i or 0 for i in ids], np.int64), "has_id": np.array([i is not None for i in ids]),
-                "ends": np.cumsum([len(r[1]) for r in rows], dtype=np.int64),
+                "marks": np.array([bool(r[2]) for r in rows]), "ends": np.cumsum([len(r[1]) for r in rows], dtype=np.int64),
                 "text": np.frombuffer(b"".join(r[1] for r in rows), np.uint8)}
 
     for batch in batches:
-        for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            rows.append((row[0], row[1] or b""))
+        for row in zip(*(column.to_pylist() for column in batch.columns)):
+            rows.append((row[0], row[1] or b"", row[2]))
             size += len(rows[-1][1])
             if size >= CHUNK_BYTES:
                 yield number, chunk()
@@ -102,7 +114,7 @@ def letters(chunk: int, parts: int, names: np.ndarray, **columns: np.ndarray) ->
     """
     owner = ((names >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
     cuts = np.searchsorted(owner, np.arange(parts + 1)).tolist()
-    bodies = [pack(names=names[a:b], **{k: v[a:b] for k, v in columns.items()}) for a, b in zip(cuts, cuts[1:])]
+    bodies = [pack(names=squeeze(names[a:b]), **{k: v[a:b] for k, v in columns.items()}) for a, b in zip(cuts, cuts[1:])]
     return pa.RecordBatch.from_arrays([pa.array([chunk] * parts, pa.int64()), pa.array(range(parts), pa.int32()),
                                        pa.array(bodies, pa.binary())], names=["chunk", "part", "body"])
 
@@ -110,7 +122,9 @@ def letters(chunk: int, parts: int, names: np.ndarray, **columns: np.ndarray) ->
 def answer(questions: DataFrame, reply: Callable[[Arrays], Arrays]) -> DataFrame:
     """Let each part answer its letters. ``reply`` gets all letters' columns, joined, and returns aligned columns."""
     def answered(table: pa.Table) -> pa.Table:
+        table = table.sort_by("chunk")
         asked = [unpack(b) for b in table.column("body").to_pylist()]
+        asked = [a | {"names": unsqueeze(a["names"])} for a in asked]
         cuts = np.cumsum([0] + [len(a["names"]) for a in asked]).tolist()
         replies = reply({k: np.concatenate([a[k] for a in asked]) for k in asked[0]})
         bodies = [pack(**{k: v[a:b] for k, v in replies.items()}) for a, b in zip(cuts, cuts[1:])]

@@ -12,9 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (exact_dedup, mixing, near_duplicates, packing, quality_classifier, quality_rules,
-                          repeated_passages,
-                          token_counts, token_store)
+from shoplens.llm import (exact_dedup, language_model, mixing, near_duplicates, packing, quality_classifier,
+                          quality_rules, repeated_passages, token_counts, token_store)
 from shoplens.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -91,3 +90,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without passages of 200 bytes or more that occur elsewhere."""
     return repeated_passages.remove_repeats(documents(spark, data_dir), length=200, keep_text=False).drop("kept_text")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model learned from nine tenths of them."""
+    held_out = quality_classifier.fold(F.col("doc_id"), 10) == 0
+    return language_model.score_documents(documents(spark, data_dir), held_out)

@@ -202,7 +202,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_text: bool = True, d
         return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                         names=[c.split()[0] for c in RESULT.split(", ")])
 
-    asked = docs.select(F.col(doc_id).cast("long"), F.col(text).cast("binary")).mapInArrow(ask_stretches, MAIL)
+    asked = docs.select(F.col(doc_id).cast("long"), F.col(text).cast("binary"), F.lit(False)).mapInArrow(
+        ask_stretches, MAIL)
     borders = answer(asked, judge_stretches).groupBy("chunk").applyInArrow(ask_windows, MAIL)
     return answer(borders, judge_windows).groupBy("chunk").applyInArrow(cut, RESULT)
 
