@@ -109,6 +109,7 @@ def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Arrays
 
 def letters(chunk: int, parts: int, names: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """A chunk's questions, one letter per part. ``names`` are sorted, so each part owns one stretch of them.
+    They have to be spread evenly over all 64-bit numbers.
 
     Every part gets a letter, so every chunk gets answers even if it asks nothing.
     """
@@ -119,8 +120,12 @@ def letters(chunk: int, parts: int, names: np.ndarray, **columns: np.ndarray) ->
                                        pa.array(bodies, pa.binary())], names=["chunk", "part", "body"])
 
 
-def answer(questions: DataFrame, reply: Callable[[Arrays], Arrays]) -> DataFrame:
-    """Let each part answer its letters. ``reply`` gets all letters' columns, joined, and returns aligned columns."""
+def answer(questions: DataFrame, parts: int, reply: Callable[[Arrays], Arrays]) -> DataFrame:
+    """Let each part answer its letters. ``reply`` gets all letters' columns, joined, and returns aligned columns.
+
+    Answers are small but stand for a whole chunk's work, so they are dealt out
+    by chunk over a fixed number of tasks instead of being merged by size.
+    """
     def answered(table: pa.Table) -> pa.Table:
         table = table.sort_by("chunk")
         asked = [unpack(b) for b in table.column("body").to_pylist()]
@@ -130,7 +135,8 @@ def answer(questions: DataFrame, reply: Callable[[Arrays], Arrays]) -> DataFrame
         bodies = [pack(**{k: v[a:b] for k, v in replies.items()}) for a, b in zip(cuts, cuts[1:])]
         return pa.table({"chunk": table.column("chunk"), "part": table.column("part"), "body": pa.array(bodies, pa.binary())})
 
-    return questions.groupBy("part").applyInArrow(answered, MAIL)
+    return (questions.repartition(parts, "part").groupBy("part").applyInArrow(answered, MAIL)
+            .repartition(parts, "chunk"))
 
 
 def answers_of(table: pa.Table) -> tuple[int, Arrays]:

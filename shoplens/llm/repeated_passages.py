@@ -78,7 +78,8 @@ def stretches(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarr
         return none, none, none.astype(np.uint64), windows
     new = np.flatnonzero((np.diff(at[valid]) != 0) | (np.diff(valid) != 1)) + 1
     first, last = valid[np.append(0, new)], valid[np.append(new, len(valid)) - 1]
-    return first, last, grams[at[first]], windows
+    # Least names are small numbers; mixed again, they spread over all parts of the exchange.
+    return first, last, mix(grams[at[first]], np.uint64(length)), windows
 
 
 def blocks(chunk: Arrays) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -204,8 +205,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_text: bool = True, d
 
     asked = docs.select(F.col(doc_id).cast("long"), F.col(text).cast("binary"), F.lit(False)).mapInArrow(
         ask_stretches, MAIL)
-    borders = answer(asked, judge_stretches).groupBy("chunk").applyInArrow(ask_windows, MAIL)
-    return answer(borders, judge_windows).groupBy("chunk").applyInArrow(cut, RESULT)
+    borders = answer(asked, parts, judge_stretches).groupBy("chunk").applyInArrow(ask_windows, MAIL)
+    return answer(borders, parts, judge_windows).groupBy("chunk").applyInArrow(cut, RESULT)
 
 
 ship_by_value(__name__)
