@@ -160,8 +160,11 @@ def score_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", t
             times[chunk["start"]] = 0
             yield letters(number, parts, chunk["names"], times=times.astype("<u4"))
 
-    words = materialize(answer(docs.select(F.col(doc_id).cast("long"), F.col(text).cast("binary"), held_out)
-                               .mapInArrow(ask_words, MAIL), parts, total_counts), "word-counts")
+    def next_letters(answers: DataFrame, ask: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        return answers.repartition(parts, "chunk").groupBy("chunk").applyInArrow(ask, MAIL)
+
+    rows = docs.select(F.col(doc_id).cast("long"), F.col(text).cast("binary"), held_out)
+    words = materialize(answer(rows.mapInArrow(ask_words, MAIL), parts, total_counts), "word-counts")
     sizes = _sums(words, lambda n: {0: int(n.sum()), 1: int(np.count_nonzero(n))})
     n_train, n_events = sizes.get(0, 0), sizes.get(1, 0) + 1
 
@@ -174,7 +177,7 @@ def score_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", t
         _, _, names, times, _, _ = bigrams(folder.load(f"{number}-tokens"))
         return pa.Table.from_batches([letters(number, parts, names, times=times.astype("<u4"))])
 
-    pairs = materialize(answer(words.repartition(parts, "chunk").groupBy("chunk").applyInArrow(ask_bigrams, MAIL), parts, total_counts), "bigram-counts")
+    pairs = materialize(answer(next_letters(words, ask_bigrams), parts, total_counts), "bigram-counts")
     factors = discounts(_sums(pairs, lambda n: dict(enumerate(np.bincount(
         n[n <= LARGEST_DISCOUNTED + 1], minlength=LARGEST_DISCOUNTED + 2).tolist()))))
 
@@ -206,7 +209,7 @@ def score_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", t
                          pa.array(np.full(n, n_train)), pa.array(add(np.log10(unigram(words))[second])),
                          pa.array(add(np.log10(chance)))], names=[c.split()[0] for c in RESULT.split(", ")])
 
-    histories = answer(pairs.repartition(parts, "chunk").groupBy("chunk").applyInArrow(ask_histories, MAIL), parts, history_weights)
+    histories = answer(next_letters(pairs, ask_histories), parts, history_weights)
     return histories.groupBy("chunk").applyInArrow(score, RESULT)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from shoplens.functions.workers import ship_by_value
 
 Arrays = dict[str, np.ndarray]
-CHUNK_BYTES = 32 << 20
+CHUNK_BYTES = 12 << 20  # a task's arrays take about 20 times as much memory
 MAIL = "chunk long, part int, body binary"
 
 
