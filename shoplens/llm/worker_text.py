@@ -2,25 +2,25 @@
 
 The byte-pair tokenizers used here never join characters across a single space
 or line break between two other characters. So a text's ids are the ids of its
-words in a row, and a word that was met before need not be encoded again. Texts
-with other white space are encoded in one piece.
+words in a row, and a word that was met before need not be encoded again. Nor do
+they join a letter and a single punctuation mark after it. Texts with other white
+space around words are encoded in one piece.
 """
 
 from __future__ import annotations
 
 import os
-import re
 import sys
 import types
+from array import array
 from collections.abc import Iterable
 
 import numpy as np
 
 from shoplens.functions.workers import ship_by_value
 
-# White space other than single spaces and line breaks between visible characters.
-IRREGULAR = re.compile(r"\s\s|^\s|\s$|[^\S \n]|[\x1c-\x1f\x85]")
 MOST_WORDS = 1_000_000
+MARKS = frozenset(".,;:!?")
 
 
 class WordEncoder:
@@ -33,20 +33,28 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.line_break = self._ids(["\n"])[0]
+        self.marks = {mark: self._ids([mark])[0] for mark in MARKS}
         self.first: dict[str, bytes] = {}
         # Words after a space, without that space. One dictionary where the space makes no difference.
         spaced = self._ids(["a", " a", "1", " 1", ".", " ."])
         self.spaced = self.first if spaced[::2] == spaced[1::2] else {}
+        self.any_case = len(set(self._ids(["Ab", "ab"]))) == 1
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+        return [array("I", e.ids).tobytes() for e in encoded]
 
-    def _learn(self, known: dict[str, bytes], words: set[str], prefix: str) -> None:
+    def _learn(self, known: dict[str, bytes], words: set[str], prefix: str) -> set[str]:
+        """Encode words not met before; returns those with white space at an end, which do not stand alone."""
         new = [w for w in words if w not in known]
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
+        loose = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
+        marked = [w for w in new if w not in loose and w[-1] in MARKS and w[:-1].isalpha()]
+        plain = list({*new, *(w[:-1] for w in marked)}.difference(loose, marked, known))
+        for at in range(0, len(plain), 10_000):
+            part = plain[at:at + 10_000]
             known.update(zip(part, self._ids([prefix + w for w in part])))
+        known.update([(w, known[w[:-1]] + self.marks[w[-1]]) for w in marked])
+        return loose
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text; null counts as empty."""
@@ -54,18 +62,17 @@ class WordEncoder:
             self.first.clear()
             self.spaced.clear()
         texts = [t or "" for t in texts]
-        lines = [None if IRREGULAR.search(t) else [line.split(" ") for line in t.split("\n")] for t in texts]
-        first, spaced = set(), set()
-        for doc in lines:
-            for line in doc or ():
-                first.add(line[0])
-                spaced.update(line[1:])
-        self._learn(self.first, first, "")
-        self._learn(self.spaced, spaced, "" if self.spaced is self.first else " ")
+        lines = [[line.split(" ") for line in (t.lower() if self.any_case and t.isascii() else t).split("\n")]
+                 for t in texts]
+        first = {line[0] for doc in lines for line in doc}
+        spaced = {word for doc in lines for line in doc for word in line[1:]}
+        loose = self._learn(self.first, first, "")
+        loose |= self._learn(self.spaced, spaced, "" if self.spaced is self.first else " ")
+        apart = [bool(loose) and not all(map(loose.isdisjoint, doc)) for doc in lines]
         start, after = self.first, self.spaced.__getitem__
-        whole = iter(self._ids([t for t, doc in zip(texts, lines) if doc is None]))
-        return [next(whole) if doc is None else self.line_break.join(
-            [start[line[0]] + b"".join(map(after, line[1:])) for line in doc]) for doc in lines]
+        whole = iter(self._ids([t for t, a in zip(texts, apart) if a]))
+        return [next(whole) if a else self.line_break.join(
+            [start[line[0]] + b"".join(map(after, line[1:])) for line in doc]) for doc, a in zip(lines, apart)]
 
 
 def word_encoder(path: str) -> WordEncoder:
