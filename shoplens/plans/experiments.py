@@ -147,9 +147,9 @@ def billing_test_significance(pageviews: DataFrame, orders: DataFrame, control:
     return out.withColumn("p_value", _two_sided_normal_p(F.col("z_score")))
 
 
-# Poisson(1) cumulative probabilities for k = 0..6; a uniform draw above the
-# last one counts as 7.
-_POISSON1_CDF = [math.exp(-1.0) * sum(1.0 / math.factorial(i) for i in range(k + 1)) for k in range(7)]
+# Poisson(1) cumulative probabilities for k = 0..17; what lies beyond is less
+# likely than the smallest step of a 53-bit draw.
+_POISSON1_CDF = [math.exp(-1.0) * sum(1.0 / math.factorial(i) for i in range(k + 1)) for k in range(18)]
 
 
 def poisson_weight(key: Column, replicate: Column, seed: int) -> Column:

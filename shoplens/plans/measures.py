@@ -228,7 +228,7 @@ def product_profitability(products: DataFrame, items: DataFrame, refunds: DataFr
         F.count(F.lit(1)).alias("units"), F.sum("price_usd").alias("_rev"), F.sum("cogs_usd").alias("_cogs"),
         F.count("_refund").alias("refunded_items"), F.sum("_refund").alias("_refund"))
     zero = F.lit(0).cast(MONEY_SUM)
-    out = F.broadcast(products.select("product_id", "product_name")).join(per, "product_id", "left")
+    out = products.select("product_id", "product_name").join(per, "product_id", "left")
     revenue = F.coalesce(F.col("_rev").cast(MONEY_SUM), zero)
     cogs = F.coalesce(F.col("_cogs").cast(MONEY_SUM), zero)
     refund = F.coalesce(F.col("_refund").cast(MONEY_SUM), zero)
@@ -407,10 +407,9 @@ def landing_page_trend(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
 def product_launch_sales(products: DataFrame, orders: DataFrame) -> DataFrame:
     """Weekly orders and revenue per primary product, counted in weeks since its launch.
 
-    Orders before the product's launch are left out. The catalogue is small
-    and fixed, so it is broadcast.
+    Orders before the product's launch are left out.
     """
-    cat = F.broadcast(products.select("product_id", "product_name", F.col("created_at").alias("_launch")))
+    cat = products.select("product_id", "product_name", F.col("created_at").alias("_launch"))
     rows = orders.select(F.col("primary_product_id").alias("product_id"), "created_at", "price_usd") \
         .join(cat, "product_id", "inner").filter(F.col("created_at") >= F.col("_launch"))
     week = C.week_start_monday("created_at")

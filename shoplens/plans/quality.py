@@ -110,7 +110,9 @@ def table_audit(spark: SparkSession, folder: str, tables) -> DataFrame:
         try:
             df = spark.read.parquet(table_path(folder, t))
             names = ", ".join(df.columns)
-        except AnalysisException:
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND":
+                raise
             continue
         part = df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(t).alias("table_name"), "row_count", F.lit(names).alias("columns"),
@@ -125,7 +127,8 @@ def validate_table(df: DataFrame, table: str) -> DataFrame:
     """Distinct rows of a raw table with ``_reason``: NULL when good, else why it is quarantined.
 
     Bad rows miss a required value, or share their key with a different row;
-    every row of such a key is bad. One aggregate per key does both the
+    every row of such a key is bad. Rows without a key share nothing and are
+    each judged by themselves. One aggregate per key does both the
     de-duplication and the conflict test (the smallest and largest row of a
     key differ exactly when the key holds different rows), with map-side
     pre-aggregation; only the rare conflicting keys are joined back to
@@ -134,11 +137,12 @@ def validate_table(df: DataFrame, table: str) -> DataFrame:
     key = KEYS[table][0]
     cols = df.columns
     row = F.struct(*[F.col(c) for c in cols])
-    per_key = df.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    keyless = df.filter(F.col(key).isNull()).distinct()
+    per_key = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
     single = per_key.filter(F.col("_lo") == F.col("_hi")).select("_lo.*")
     conflict_keys = per_key.filter(F.col("_lo") != F.col("_hi")).select(key)
     conflicts = df.join(conflict_keys, key, "left_semi").distinct().withColumn("_conflict", F.lit(True))
-    rows = single.withColumn("_conflict", F.lit(False)).unionByName(conflicts)
+    rows = single.unionByName(keyless).withColumn("_conflict", F.lit(False)).unionByName(conflicts)
     missing = None
     for c in required_columns(table):
         cond = F.col(c).isNull()

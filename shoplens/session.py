@@ -41,12 +41,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    The cluster's setting wins. Only when it is unset (a local test session)
-    is a fresh local folder created and registered as the context's
-    checkpoint folder, where later calls find it again.
+    The cluster's setting wins. Only in a local session without one is a fresh
+    local folder created and registered as the context's checkpoint folder,
+    where later calls find it again. On a cluster that would give every
+    executor a folder of its own, so there a missing setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-"))
         configured = spark.sparkContext.getCheckpointDir()
     elif spark.sparkContext.getCheckpointDir() is None:

@@ -39,6 +39,16 @@ def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was ever written there. Any other problem is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 @dataclass
 class VersionedStore:
     """A folder of versioned tables with an append-only manifest."""
@@ -62,7 +72,7 @@ class VersionedStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        back = self.spark.read.parquet(path)
+        back = self.spark.read.schema(df.schema).parquet(path)  # an empty table has no files to infer it from
         self._written[table] = path
         return back
 
@@ -75,10 +85,8 @@ class VersionedStore:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = []
         for table, path in self._written.items():
-            try:
-                count = self.spark.read.parquet(path).count()
-            except AnalysisException:
-                count = 0
+            written = read_if_present(self.spark, path, T.StructType())
+            count = written.count() if written is not None else 0
             rows.append((self.run_id, now, table, path, count))
         manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("append").parquet(self.manifest_path)

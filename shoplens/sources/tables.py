@@ -1,10 +1,10 @@
 """Raw shop tables: declared schemas, keys and de-duplicating readers.
 
 The exports carry exact repeated rows. Every table has a first-column key, and
-rows that share it are copies, so keeping one row per key equals keeping one
-row per distinct row. De-duplicating on the key hashes one column instead of
-all of them, and leaves the result hash-partitioned on the key, which later
-joins on that key reuse.
+rows that share it are copies. Repeats are removed by grouping on whole rows
+after partitioning by key: later joins on the key reuse the partitioning, and a
+filter on any grouped column moves below the grouping into the Parquet scan, so a
+dated report reads and shuffles only its own rows.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SESSIONS = "web_sessions"
@@ -96,6 +97,9 @@ NULLABLE: dict[str, set[str]] = {
     SESSIONS: {"utm_source", "utm_campaign", "utm_content", "device_type", "http_referer"},
 }
 
+# Long columns that no analysis filters on: left out of the grouping, so that they are only read where used.
+CARRIED: dict[str, str] = {SESSIONS: "http_referer"}
+
 SHOP_TABLES = [SESSIONS, PAGEVIEWS, PRODUCTS, ORDERS, ORDER_ITEMS, REFUNDS]
 
 
@@ -110,8 +114,12 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame, name: str) -> DataFrame:
-    """One row per key: the exact repeated rows of a raw table counted once."""
-    return df.dropDuplicates(KEYS[name])
+    """The exact repeated rows of a raw table counted once."""
+    dealt, carried = df.repartition(*KEYS[name]), CARRIED.get(name)
+    if carried is None:
+        return dealt.distinct()
+    grouped = dealt.groupBy(*[c for c in df.columns if c != carried]).agg(F.first(carried).alias(carried))
+    return grouped.select(*df.columns)
 
 
 @dataclass

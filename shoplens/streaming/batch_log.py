@@ -27,7 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from shoplens.sinks.versioned import read_if_present
 
 LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -58,10 +59,7 @@ class BatchLog:
         return f"{self.root}/_batches"
 
     def _entries(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.manifest)
-        except AnalysisException:
-            return None
+        return read_if_present(self.spark, self.manifest, LOG_SCHEMA)
 
     def committed(self) -> list[tuple[int, str]]:
         """(batch_id, path) of the first committed attempt of each batch, in batch order.
@@ -89,12 +87,10 @@ class BatchLog:
     def base(self) -> tuple[int, str] | None:
         """(last batch id included, path) of the newest compacted base, if any."""
         if self._base is False:
-            try:
-                rows = (self.spark.read.schema(BASE_SCHEMA).parquet(self.bases_manifest)
-                        .orderBy(F.col("upto_batch").desc(), F.col("committed_at").asc()).limit(1).collect())
-                self._base = (rows[0]["upto_batch"], rows[0]["path"]) if rows else None
-            except AnalysisException:
-                self._base = None
+            bases = read_if_present(self.spark, self.bases_manifest, BASE_SCHEMA)
+            rows = [] if bases is None else bases.orderBy(
+                F.col("upto_batch").desc(), F.col("committed_at").asc()).limit(1).collect()
+            self._base = (rows[0]["upto_batch"], rows[0]["path"]) if rows else None
         return self._base
 
     def _day_schema(self) -> T.StructType:

@@ -34,9 +34,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from shoplens.functions import columns as C
+from shoplens.sinks.versioned import read_if_present
 
 DAY_LOG_SCHEMA = T.StructType([
     T.StructField("batch_day", T.DateType()),
@@ -65,17 +65,15 @@ class DailySessionState:
 
     def committed_days(self) -> list[tuple[dt.date, str]]:
         """(day, partition path) of each committed daily batch: one small row per day."""
-        try:
-            log = self.spark.read.schema(DAY_LOG_SCHEMA).parquet(self.manifest)
-        except AnalysisException:
+        log = read_if_present(self.spark, self.manifest, DAY_LOG_SCHEMA)
+        if log is None:
             return []
         first = log.groupBy("batch_day").agg(F.min_by("path", "committed_at").alias("path"))
         return [(r["batch_day"], r["path"]) for r in first.orderBy("batch_day").collect()]
 
     def _snapshot(self) -> str | None:
-        try:
-            log = self.spark.read.schema(DAY_LOG_SCHEMA).parquet(self.manifest)
-        except AnalysisException:
+        log = read_if_present(self.spark, self.manifest, DAY_LOG_SCHEMA)
+        if log is None:
             return None
         row = log.orderBy(F.col("batch_day").desc(), F.col("committed_at").asc()).select("snapshot").first()
         return row["snapshot"] if row else None
