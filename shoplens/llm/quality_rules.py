@@ -47,38 +47,47 @@ def _repeated_words(words: Column) -> Column:
     """Words covered by eight-word windows that occur at least twice in the text."""
     def covered(windows: Column) -> Column:
         # Equal windows are neighbours once sorted; their starts, in order, give the union of eight-word spans.
-        order = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        order = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
         starts = _let(order, lambda s: F.transform(
             F.filter(F.transform(s, lambda e, k: F.struct(e.i.alias("i"), (
                 F.coalesce(F.get(s, k - 1).h == e.h, F.lit(False))
                 | F.coalesce(F.get(s, k + 1).h == e.h, F.lit(False))).alias("twice"))), lambda e: e.twice),
             lambda e: e.i))
-        return _let(F.array_sort(starts), lambda p: F.aggregate(
+        return _let(F.sort_array(starts), lambda p: F.aggregate(
             F.transform(p, lambda at, k: F.least(F.lit(8), F.coalesce(F.get(p, k + 1) - at, F.lit(8)))),
             F.lit(0), lambda total, n: total + n))
 
-    def judged(w: Column) -> Column:
-        windows = F.transform(F.sequence(F.lit(1), F.size(w) - 7), lambda i: F.xxhash64(F.slice(w, i, F.lit(8))))
-        return _let(windows, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0))
-                    .otherwise(covered(h)))
+    def joined(h: Column, step: int) -> Column:
+        """Hashes of windows twice as long, from those of two neighbours ``step`` words apart."""
+        return F.zip_with(h, F.slice(h, F.lit(step + 1), F.size(h)), lambda a, b: F.xxhash64(a, b))
 
-    return F.when(F.size(words) < 9, F.lit(0)).otherwise(_let(words, judged)).cast("long")
+    def judged(windows: Column) -> Column:
+        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0)).otherwise(covered(windows))
 
+    hashed = _let(F.transform(words, lambda w: F.xxhash64(w)), lambda one: _let(joined(one, 1), lambda two: _let(
+        joined(two, 2), lambda four: F.slice(joined(four, 4), F.lit(1), F.size(four) - 7))))
+    return F.when(F.size(words) < 9, F.lit(0)).otherwise(_let(hashed, judged)).cast("long")
 
-def _class_counts(text: Column) -> Column:
-    """Characters per class; digits and signs are counted in what remains without letters and white space."""
-    def without(pattern: str, of: Column = text) -> Column:
+
+def _signs(text: Column) -> Column:
+    """What remains of a text without letters and white space: digits, punctuation and other signs."""
+    return F.regexp_replace(text, rf"[\p{{L}}{SPACE}]+", "")
+
+
+def _class_counts(text: Column, signs: Column) -> Column:
+    """Characters per class, given the text's signs."""
+    def without(pattern: str, of: Column) -> Column:
         return F.length(F.regexp_replace(of, pattern, "")).cast("double")
 
-    return _let(F.regexp_replace(text, rf"[\p{{L}}{SPACE}]+", ""), lambda rest: F.array(
-        without(r"[^\p{Lu}]+"), without(f"[^{SPACE}]+"), without(r"[^\p{Nd}]+", rest),
-        without(r"[^.,;:!?'\"()\-]+", rest), without(r"[\p{Nd}.,;:!?'\"()\-]+", rest)))
+    return F.array(without(r"[^\p{Lu}]+", text), without(f"[^{SPACE}]+", text), without(r"[^\p{Nd}]+", signs),
+                   without(r"[^.,;:!?'\"()\-]+", signs), without(r"[\p{Nd}.,;:!?'\"()\-]+", signs))
 
 
 def _shares(counts: Column, total: Column) -> Column:
     """Shares of ``total`` with the rest as a last entry."""
-    return F.concat(F.transform(counts, lambda n: n / total),
-                    F.array(1 - F.aggregate(counts, F.lit(0.0), lambda a, n: a + n) / total))
+    return _let(counts, lambda each: F.concat(
+        F.transform(each, lambda n: n / total),
+        F.array(1 - F.aggregate(each, F.lit(0.0), lambda a, n: a + n) / total)))
 
 
 def jensen_shannon(p: Column, q: Column) -> Column:
@@ -98,7 +107,8 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
     """
     rows = docs.select(F.coalesce(F.col(lang), F.lit("")).alias("ref_lang"),
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
-    classes = (rows.select("ref_lang", F.length("text").alias("n_chars"), _class_counts(F.col("text")).alias("c"))
+    classes = (rows.select("ref_lang", F.length("text").alias("n_chars"),
+                           _let(_signs(F.col("text")), lambda signs: _class_counts(F.col("text"), signs)).alias("c"))
                .groupBy("ref_lang")
                .agg(F.count("*").alias("docs"), F.sum("n_chars").alias("chars"),
                     *[F.sum(F.col("c")[i]).alias(f"c{i}") for i in range(len(CLASSES))]))
@@ -108,9 +118,10 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
         F.array(*[F.col(f"c{i}") for i in range(len(CLASSES))]), F.col("chars")).alias("ref_classes"))
     counts = (rows.select("ref_lang", F.explode(_words(F.col("text"))).alias("word"))
               .groupBy("ref_lang", "word").agg(F.count("*").alias("n")))
-    # Word counts per language, and the words that reach the share of it.
-    totals = counts.groupBy("ref_lang").agg(F.sum("n").alias("n_words"))
-    common = (counts.join(totals, "ref_lang").where(F.col("n") >= COMMON_SHARE * F.col("n_words"))
+    # Only languages with a reference are looked at, so the totals are few rows and one language's words stay spread.
+    totals = (counts.groupBy("ref_lang").agg(F.sum("n").alias("n_words"))
+              .join(F.broadcast(frequent.select("ref_lang")), "ref_lang", "left_semi"))
+    common = (counts.join(F.broadcast(totals), "ref_lang").where(F.col("n") >= COMMON_SHARE * F.col("n_words"))
               .groupBy("ref_lang").agg(F.array_sort(F.collect_list(
                   F.struct("word", (F.col("n") / F.col("n_words")).alias("share")))).alias("common")))
     return class_shares.join(common, "ref_lang", "left").select(
@@ -141,23 +152,24 @@ def judge(docs: DataFrame, references: DataFrame, text: str = "text", lang: str
             n_words.alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
             _repeated_words(w).alias("n_repeat_words"), word_distance.alias("word_distance"))
 
-    class_distance = F.when((F.length(body) >= MIN_CHARS) & F.col("ref_classes").isNotNull(), jensen_shannon(
-        _shares(_class_counts(body), F.length(body)), F.col("ref_classes")))
+    by_sign = _let(_signs(body), lambda signs: F.struct(
+        F.regexp_count(signs, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        F.when((F.length(body) >= MIN_CHARS) & F.col("ref_classes").isNotNull(), jensen_shannon(
+            _shares(_class_counts(body, signs), F.length(body)), F.col("ref_classes"))).alias("class_distance")))
     by_word = _let(_words(body), measured)
     by_line = _let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long"))
 
     def verdict(m: Column) -> Column:
         failed = (m.w.n_words < 20) | (100 * m.w.n_repeat_words > 30 * m.w.n_words)
-        fits = ((F.coalesce(m.class_distance, F.lit(0.0)) <= MAX_CLASS_DISTANCE)
+        fits = ((F.coalesce(m.s.class_distance, F.lit(0.0)) <= MAX_CLASS_DISTANCE)
                 & (F.coalesce(m.w.word_distance, F.lit(0.0)) <= MAX_WORD_DISTANCE))
         return F.struct(m.w.n_words.alias("n_words"), m.w.word_chars.alias("word_chars"),
-                        m.n_symbols.alias("n_symbols"), m.n_dup_lines.alias("n_dup_lines"),
+                        m.s.n_symbols.alias("n_symbols"), m.n_dup_lines.alias("n_dup_lines"),
                         m.w.n_repeat_words.alias("n_repeat_words"), failed.alias("base_failed"),
-                        (~failed & fits).alias("kept"), m.class_distance.alias("class_distance"),
+                        (~failed & fits).alias("kept"), m.s.class_distance.alias("class_distance"),
                         m.w.word_distance.alias("word_distance"))
 
-    quality = _let(F.struct(by_word.alias("w"), F.regexp_count(body, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-                            by_line.alias("n_dup_lines"), class_distance.alias("class_distance")), verdict)
+    quality = _let(F.struct(by_word.alias("w"), by_sign.alias("s"), by_line.alias("n_dup_lines")), verdict)
     # References are bounded: at most 1 / LANGUAGE_SHARE languages of at most 1 / COMMON_SHARE words.
     return (rows.join(F.broadcast(references), F.col("key") == F.col("ref_lang"), "left")
             .select("doc", quality.alias("quality")))
