@@ -120,7 +120,7 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
               .groupBy("ref_lang", "word").agg(F.count("*").alias("n")))
     # Only languages with a reference are looked at, so the totals are few rows and one language's words stay spread.
     totals = (counts.groupBy("ref_lang").agg(F.sum("n").alias("n_words"))
-              .join(F.broadcast(frequent.select("ref_lang")), "ref_lang", "left_semi"))
+              .join(F.broadcast(frequent.select("ref_lang")), "ref_lang"))
     common = (counts.join(F.broadcast(totals), "ref_lang").where(F.col("n") >= COMMON_SHARE * F.col("n_words"))
               .groupBy("ref_lang").agg(F.array_sort(F.collect_list(
                   F.struct("word", (F.col("n") / F.col("n_words")).alias("share")))).alias("common")))
