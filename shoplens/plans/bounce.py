@@ -71,9 +71,14 @@ def bounce_rate_truncated(pageviews: DataFrame, end="2021-06-14") -> DataFrame:
                       C.rounded_ratio(F.col("bounced_sessions"), F.col("total_sessions")).alias("bounce_rate"))
 
 
-def _segment_pageviews(sessions: DataFrame, pageviews: DataFrame, seg: Column, start, end) -> DataFrame:
+def in_segment(per_session: DataFrame, sessions: DataFrame, seg: Column, start, end) -> DataFrame:
+    """Rows of ``per_session`` whose session belongs to the segment and range.
+
+    Give it pageviews already reduced per session: a crawler's pageviews then
+    reach the join as one row, not as the load of a single task.
+    """
     keep = sessions.filter(seg & C.in_range("created_at", start, end)).select("website_session_id")
-    return pageviews.join(keep, "website_session_id", "left_semi")
+    return per_session.join(keep, "website_session_id", "left_semi")
 
 
 def bounce_by_landing_page(sessions: DataFrame, pageviews: DataFrame, pages: Sequence[str] = LANDING_TEST_PAGES,
@@ -91,14 +96,14 @@ def bounce_by_landing_page(sessions: DataFrame, pageviews: DataFrame, pages: Seq
     per listed page) followed by a global aggregate: no join back to pageviews.
     """
     seg = segment() if seg is None else seg
-    used = pageviews_after(_segment_pageviews(sessions, pageviews, seg, None, end), pageviews, after_id,
-                           inclusive=False)
+    used = pageviews_after(pageviews, pageviews, after_id, inclusive=False)
     page_cols = [f"_p{i}" for i in range(len(pages))]
     per = used.groupBy("website_session_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.min_by("pageview_url", "website_pageview_id").alias("first_url"),
         *[F.sum(F.when(F.col("pageview_url") == F.lit(p), 1).otherwise(0)).alias(c)
           for p, c in zip(pages, page_cols)])
+    per = in_segment(per, sessions, seg, None, end)
     bounced = F.col("n") == 1
     aggs = []
     for p, c in zip(pages, page_cols):
@@ -126,13 +131,12 @@ def bounce_weekly(sessions: DataFrame, pageviews: DataFrame, seg: Column | None
     per-session pageview count.
     """
     seg = segment() if seg is None else seg
-    pv = _segment_pageviews(sessions, pageviews, seg, start, end)
-    n = pv.groupBy("website_session_id").agg(F.count(F.lit(1)).alias("n"))
-    landing = (pv.filter(F.col("pageview_url").isin(*pages))
+    n = pageviews.groupBy("website_session_id").agg(F.count(F.lit(1)).alias("n"))
+    landing = (pageviews.filter(F.col("pageview_url").isin(*pages))
                .groupBy("website_session_id", C.week_ending_sunday("created_at").alias("weekly_session_start"))
                .agg(*[F.sum(F.when(F.col("pageview_url") == F.lit(p), 1).otherwise(0)).alias(lbl)
                       for p, lbl in zip(pages, labels)]))
-    rows = landing.join(n, "website_session_id", "inner")
+    rows = in_segment(landing, sessions, seg, start, end).join(n, "website_session_id", "inner")
     hits = sum((F.col(lbl) for lbl in labels), F.lit(0))
     weekly = rows.groupBy("weekly_session_start").agg(
         F.sum(hits).alias("_rows"),

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from shoplens.functions import columns as C
 from shoplens.functions.workers import ship_by_value
 from shoplens.operators.sessions import session_summary
-from shoplens.plans.bounce import first_id_of, segment
+from shoplens.plans.bounce import first_id_of, in_segment, segment
 
 
 def landing_test_population(sessions: DataFrame, pageviews: DataFrame, control: str = "/home",
@@ -26,7 +26,7 @@ def landing_test_population(sessions: DataFrame, pageviews: DataFrame, control:
     """
     seg = segment() if seg is None else seg
     keep = sessions.filter(seg & C.in_range("created_at", None, end)).select("website_session_id", "is_repeat_session")
-    first = session_summary(pageviews.join(keep, "website_session_id", "left_semi"))
+    first = in_segment(session_summary(pageviews), sessions, seg, None, end)
     if after_id is None:
         first = first.crossJoin(F.broadcast(first_id_of(pageviews, variant)))
         bound = F.col("_after_id")

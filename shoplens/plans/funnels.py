@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.functions import columns as C
 from shoplens.operators.sequence import DEFAULT_HOT_ROWS, sequence_within
 from shoplens.operators.sessions import SESSION, URL, step_flags, sum_flags
-from shoplens.plans.bounce import pageviews_after, segment
+from shoplens.plans.bounce import in_segment, pageviews_after, segment
 
 CHECKOUT_STEPS = ["/products", "/the-woolly-otter", "/cart", "/shipping", "/billing", "/thank-you-for-your-order"]
 STEP_RATE_NAMES = ["to_products", "to_product_page", "to_cart", "to_shipping", "to_billing", "to_thank_you"]
@@ -26,9 +26,8 @@ def _step_counts(sessions: DataFrame, pageviews: DataFrame, steps: Sequence[str]
                  start, end) -> DataFrame:
     """One row: total segment sessions in range and sessions that ever viewed each step."""
     keep = sessions.filter(seg & C.in_range("created_at", start, end)).select("website_session_id")
-    pv = pageviews.join(keep, "website_session_id", "left_semi")
     names = [f"_s{i}" for i in range(len(steps))]
-    flags = step_flags(pv, steps, names)
+    flags = in_segment(step_flags(pageviews, steps, names), sessions, seg, start, end)
     per = keep.join(flags, "website_session_id", "left")
     return per.agg(F.count(F.lit(1)).alias("total_sessions"), *sum_flags(per, names))
 
@@ -77,12 +76,11 @@ def funnel_by_entry_page(sessions: DataFrame, pageviews: DataFrame, steps: Seque
     else 'other'. Rates are rounded half up to 4 places.
     """
     seg = segment() if seg is None else seg
-    keep = sessions.filter(seg & C.in_range("created_at", None, end)).select("website_session_id")
-    pv = pageviews_after(pageviews.join(keep, "website_session_id", "left_semi"), pageviews, after_id,
-                         inclusive=True)
+    pv = pageviews_after(pageviews, pageviews, after_id, inclusive=True)
     step_names = [f"_s{i}" for i in range(len(steps))]
     entry_names = [f"_e{i}" for i in range(len(entries))]
-    flags = step_flags(pv, list(steps) + [p for p, _ in entries], step_names + entry_names)
+    flags = in_segment(step_flags(pv, list(steps) + [p for p, _ in entries], step_names + entry_names), sessions, seg,
+                       None, end)
     label = F.lit("other")
     for (_, lbl), col in reversed(list(zip(entries, entry_names))):
         label = F.when(F.col(col) == 1, F.lit(lbl)).otherwise(label)

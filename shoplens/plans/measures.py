@@ -54,17 +54,6 @@ def channel_performance(daily: DataFrame) -> DataFrame:
 
 # ---- buyers and cohorts ------------------------------------------------------------
 
-def _first_order_flag(orders: DataFrame) -> DataFrame:
-    """Orders with ``is_first``: the buyer's earliest order (by time, then id).
-
-    The earliest order per user is an aggregate joined back, so no window
-    ever holds all orders of one buyer.
-    """
-    first = orders.groupBy("user_id").agg(F.min(F.struct("created_at", "order_id")).alias("_first"))
-    return orders.join(first, "user_id", "inner").withColumn(
-        "is_first", F.col("order_id") == F.col("_first.order_id")).drop("_first")
-
-
 def buyer_summary(orders: DataFrame) -> DataFrame:
     """Distinct buyers, one-time and repeat buyers and the repeat share."""
     per = orders.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
@@ -104,12 +93,19 @@ def revenue_pareto(orders: DataFrame, top: float = 0.2) -> DataFrame:
 
 
 def new_repeat_orders(orders: DataFrame) -> DataFrame:
-    """Monthly orders from first-time against repeat buyers."""
-    flagged = _first_order_flag(orders.select("order_id", "user_id", "created_at"))
-    return flagged.groupBy(C.month_start("created_at").alias("order_month")).agg(
-        F.count_if(F.col("is_first")).alias("first_time_orders"),
-        F.count_if(~F.col("is_first")).alias("repeat_orders"),
-        F.count(F.lit(1)).alias("total_orders"))
+    """Monthly orders from first-time against repeat buyers.
+
+    First orders are counted by their month and taken from the month's total, so
+    no order is joined to its buyer. Orders without a buyer are left out.
+    """
+    known = orders.filter(F.col("user_id").isNotNull())
+    first = known.groupBy("user_id").agg(F.min("created_at").alias("created_at"))
+    months = (known.select("created_at", F.lit(0).alias("first"), F.lit(1).alias("any"))
+              .unionByName(first.select("created_at", F.lit(1).alias("first"), F.lit(0).alias("any")))
+              .groupBy(C.month_start("created_at").alias("order_month"))
+              .agg(F.sum("first").alias("first_time_orders"), F.sum("any").alias("total_orders")))
+    return months.select("order_month", "first_time_orders",
+                         (F.col("total_orders") - F.col("first_time_orders")).alias("repeat_orders"), "total_orders")
 
 
 # ---- landing and billing dashboards --------------------------------------------------
