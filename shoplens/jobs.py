@@ -13,9 +13,9 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import (attribution, behaviour, bounce, experiments, funnels, measures, model, paths,
-                            predictive, quality, views, warehouse)
-from shoplens.session import new_run_dir, shared_dir
+from shoplens.plans import (attribution, behaviour, bounce, buyers, experiments, funnels, measures, model, paths,
+                            predictive, quality, raw_update, views, warehouse)
+from shoplens.session import shared_dir
 from shoplens.streaming import daily_merge
 from shoplens.sinks.versioned import VersionedStore
 from shoplens.sources import dump
@@ -75,6 +75,15 @@ def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.fact_order_items(_tables(spark, data_dir).order_items)
 
 
+def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer dimension, written as a new version that replaces the earlier one."""
+    t = _tables(spark, data_dir)
+    store = VersionedStore(spark, _store_root(spark, "dim_customer", data_dir))
+    written = store.write("dim_customer", buyers.dim_customer(t.sessions, t.pageviews, t.orders))
+    store.commit()
+    return written
+
+
 # ---- reporting views ---------------------------------------------------------
 
 def daily_channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,6 +263,19 @@ def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.product_pair_affinity(_tables(spark, data_dir).order_items)
 
 
+# ---- buyers ------------------------------------------------------------------
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer scored from 1 to 5 by recency, frequency and revenue."""
+    return buyers.rfm_scores(_tables(spark, data_dir).orders)
+
+
+def repeat_purchase_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders expected from each buyer in the next 90 days."""
+    t = _tables(spark, data_dir)
+    return buyers.repeat_purchase_forecast(t.sessions, t.orders)
+
+
 # ---- dashboard measures --------------------------------------------------------
 
 def _daily(t: ShopTables) -> DataFrame:
@@ -437,9 +459,9 @@ def late_pageview_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- incremental session dimension ---------------------------------------------
 
 def session_dim_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Session dimension maintained by merging daily pageview batches into day-versioned state."""
+    """Session dimension kept in day-versioned state; merges the daily batches after the last committed one."""
     t = _tables(spark, data_dir)
-    state = daily_merge.DailySessionState(spark, new_run_dir(spark, "session_dim_incremental_merge"))
+    state = daily_merge.DailySessionState(spark, _store_root(spark, "session_dim_incremental_merge", data_dir))
     state.merge(t.pageviews)
     return state.dimension(t.sessions)
 
@@ -529,6 +551,12 @@ def dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return records
 
 
+def dump_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six raw tables brought up to date from the dump files; where each of their rows came from."""
+    t = _tables(spark, data_dir)
+    return raw_update.update_raw_tables(t, t.dump_lines, VersionedStore(spark, _store_root(spark, "raw_updated", data_dir)))
+
+
 # ---- attribution, experiments and prediction ---------------------------------------
 
 def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

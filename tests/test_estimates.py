@@ -10,10 +10,10 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from shoplens import jobs
-from shoplens.plans import experiments, predictive
+from shoplens.plans import buyers, experiments, predictive
 from shoplens.sources.tables import ShopTables
 
-from .conftest import duck
+from .conftest import data_root, duck
 
 EXACT_DAILY_VISITORS = """
 SELECT CAST(created_at AS DATE) AS d, count(DISTINCT user_id) AS users, count(DISTINCT website_session_id) AS s
@@ -156,3 +156,30 @@ def test_forecast_matches_numpy_least_squares(spark, sf001):
         assert len(have) == 28
         assert np.allclose(have.forecast_revenue_usd.to_numpy(), want.forecast_revenue_usd.to_numpy(), rtol=1e-9)
         assert (have.lower_usd <= have.upper_usd).all()
+
+
+def test_repeat_purchase_forecast_favours_those_who_return(spark):
+    """As of a day 90 days before the end. Too few order again there to compare totals."""
+    t = ShopTables(spark, f"{data_root()}/sf0.1")
+    day = "2023-10-01"
+    forecast = buyers.repeat_purchase_forecast(t.sessions, t.orders, as_of=day)
+    placed = t.orders.where(f"created_at >= '{day}' AND created_at < date_add('{day}', 90)").groupBy("user_id").agg(
+        F.count("*").alias("placed"))
+    rows = forecast.join(placed, "user_id", "left").fillna(0, ["placed"]).toPandas()
+    assert len(rows) == t.orders.where(f"created_at < '{day}'").select("user_id").distinct().count()
+    came_back = rows["placed"] > 0
+    assert rows["expected_orders"][came_back].mean() > 2 * rows["expected_orders"][~came_back].mean()
+
+
+def test_repeat_purchase_forecast_foretells_totals(spark):
+    """Made-up buyers, four new ones a day; every third orders once more, 45 days later."""
+    first = spark.range(4000).selectExpr("id AS user_id", "date_add(DATE'2021-01-01', CAST(id div 4 AS INT)) AS day")
+    again = first.where("xxhash64(user_id) % 3 = 0").selectExpr("user_id", "date_add(day, 45)")
+    orders = first.union(again).selectExpr("user_id", "CAST(day AS TIMESTAMP_NTZ) AS created_at")
+    day = "2023-03-01"
+    rows = buyers.repeat_purchase_forecast(orders, orders, as_of=day).toPandas()
+    placed = again.toDF("user_id", "day").where(f"day >= '{day}' AND date_sub(day, 45) < '{day}'").count()
+    assert placed > 40
+    assert 0.75 < rows["expected_orders"].sum() / placed < 1.33
+    waiting = (rows["orders"] == 1) & (rows["last_order_at"] >= "2023-02-01")
+    assert rows["expected_orders"][waiting].mean() > 10 * rows["expected_orders"][~waiting].mean()
