@@ -4,9 +4,9 @@ Two histograms describe a document: the share of each character class, and the
 share of each common word of its language. Both are compared with the
 language's reference by Jensen-Shannon distance (0: equal, 1: nothing in
 common). The references are counted over the whole input, so no word lists are
-built in. Texts below a minimum length are not judged by a histogram, since a
-few words say little about a distribution; they still have to pass the base
-rules on length and repetition.
+built in. A few words follow their language's shares only roughly, so the
+limits on both distances widen for short texts by the distance that chance
+alone adds at their length.
 
 Everything runs as Spark expressions within one row; only the counting of the
 references shuffles, after partial aggregation.
@@ -14,6 +14,7 @@ references shuffles, after partial aggregation.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -28,8 +29,9 @@ CLASSES = ("upper", "space", "digit", "punctuation", "other")  # what is left ar
 COMMON_SHARE = 0.005
 # References exist for languages with at least this share of all documents: at most 1,000 rows, safe to broadcast.
 LANGUAGE_SHARE = 0.001
-MIN_CHARS = 200
-MIN_COMMON_WORDS = 100
+# The limits hold as they are from this many characters and words on; below, they widen.
+FULL_CHARS = 200
+FULL_WORDS = 100
 MAX_CLASS_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.4
 
@@ -99,6 +101,26 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, t: a + t)))
 
 
+def _compared(shares: Column, reference: Column, n: Column, largest: float, full: int) -> Column:
+    """``distance`` of a text's shares from the reference, and whether it ``fits``; null without text or reference.
+
+    ``n`` counts what the shares are of. Drawing n times from the reference
+    gives a squared distance of about (1 - p) / (8 n ln 2) per entry of share p,
+    and p / 2 where the entry is too rare to be drawn. What a text shorter than
+    ``full`` has more of this than one of ``full`` is added to the limit.
+    """
+    def chance(ref: Column, draws: Column) -> Column:
+        return F.aggregate(ref, F.lit(0.0), lambda total, p: total + F.least(
+            p / 2, (1 - p) / (8 * math.log(2) * draws)))
+
+    def against(ref: Column) -> Column:
+        limit = F.when(n >= full, F.lit(largest)).otherwise(
+            F.sqrt(largest ** 2 + chance(ref, n) - chance(ref, F.lit(full))))
+        return _let(jensen_shannon(shares, ref), lambda d: F.struct(d.alias("distance"), (d <= limit).alias("fits")))
+
+    return F.when((n > 0) & reference.isNotNull(), _let(reference, against))
+
+
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """Per language, over all documents: class shares, common words and their shares.
 
@@ -134,8 +156,8 @@ def judge(docs: DataFrame, references: DataFrame, text: str = "text", lang: str
     ``quality`` holds n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, class_distance, word_distance, base_failed and kept. Null
     and empty texts have no words and fail the base rules. Distances are null,
-    and do not reject, where the text is too short for them or its language has
-    no reference. Repeated rows are judged alike.
+    and do not reject, where the text is empty or its language has no
+    reference. Repeated rows are judged alike.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                        F.coalesce(F.col(text), F.lit("")).alias("body"), F.coalesce(F.col(lang), F.lit("")).alias("key"))
@@ -145,29 +167,29 @@ def judge(docs: DataFrame, references: DataFrame, text: str = "text", lang: str
     def measured(w: Column) -> Column:
         n_words = F.size(w).cast("long")
         outside = lambda refs: F.transform(refs, lambda c: (F.size(w) - F.size(F.array_remove(w, c))).cast("double"))
-        word_distance = F.when((n_words >= MIN_COMMON_WORDS) & F.col("ref_words").isNotNull(), jensen_shannon(
+        common = _compared(
             _shares(outside(F.col("ref_words")), n_words),
-            F.concat("ref_shares", F.array(1 - F.aggregate("ref_shares", F.lit(0.0), lambda a, s: a + s)))))
+            F.concat("ref_shares", F.array(1 - F.aggregate("ref_shares", F.lit(0.0), lambda a, s: a + s))),
+            n_words, MAX_WORD_DISTANCE, FULL_WORDS)
         return F.struct(
             n_words.alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
-            _repeated_words(w).alias("n_repeat_words"), word_distance.alias("word_distance"))
+            _repeated_words(w).alias("n_repeat_words"), common.alias("common"))
 
     by_sign = _let(_signs(body), lambda signs: F.struct(
         F.regexp_count(signs, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        F.when((F.length(body) >= MIN_CHARS) & F.col("ref_classes").isNotNull(), jensen_shannon(
-            _shares(_class_counts(body, signs), F.length(body)), F.col("ref_classes"))).alias("class_distance")))
+        _compared(_shares(_class_counts(body, signs), F.length(body)), F.col("ref_classes"), F.length(body),
+                  MAX_CLASS_DISTANCE, FULL_CHARS).alias("classes")))
     by_word = _let(_words(body), measured)
     by_line = _let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long"))
 
     def verdict(m: Column) -> Column:
         failed = (m.w.n_words < 20) | (100 * m.w.n_repeat_words > 30 * m.w.n_words)
-        fits = ((F.coalesce(m.s.class_distance, F.lit(0.0)) <= MAX_CLASS_DISTANCE)
-                & (F.coalesce(m.w.word_distance, F.lit(0.0)) <= MAX_WORD_DISTANCE))
+        fits = F.coalesce(m.s.classes.fits, F.lit(True)) & F.coalesce(m.w.common.fits, F.lit(True))
         return F.struct(m.w.n_words.alias("n_words"), m.w.word_chars.alias("word_chars"),
                         m.s.n_symbols.alias("n_symbols"), m.n_dup_lines.alias("n_dup_lines"),
                         m.w.n_repeat_words.alias("n_repeat_words"), failed.alias("base_failed"),
-                        (~failed & fits).alias("kept"), m.s.class_distance.alias("class_distance"),
-                        m.w.word_distance.alias("word_distance"))
+                        (~failed & fits).alias("kept"), m.s.classes.distance.alias("class_distance"),
+                        m.w.common.distance.alias("word_distance"))
 
     quality = _let(F.struct(by_word.alias("w"), by_sign.alias("s"), by_line.alias("n_dup_lines")), verdict)
     # References are bounded: at most 1 / LANGUAGE_SHARE languages of at most 1 / COMMON_SHARE words.

@@ -122,6 +122,23 @@ def test_quality_measurements_equal_brute_force(spark):
     assert quality_rules.keep_good(docs.where("false")).count() == 0
 
 
+def prose(rng: random.Random, common: list[str], n: int) -> str:
+    """A made-up text: half of its words are common ones, the others hardly ever repeat."""
+    return " ".join(rng.choice(common) if rng.random() < 0.5 else "".join(rng.choices("aeioubdstr", k=7))
+                    for _ in range(n))
+
+
+def test_short_texts_are_judged_by_their_make_up(spark):
+    # All texts are made up for the test; the junk has no common words or no letters.
+    rng, common = random.Random(8), ["the", "of", "and", "to", "in", "is", "it", "for", "on", "as"]
+    clean = [prose(rng, common, n) for n in [400] * 40 + list(range(20, 100))]
+    junk = [prose(rng, ["".join(rng.choices("aeioubdstr", k=3)) for _ in range(500)], n) for n in (25, 40, 60, 99)]
+    digits = [" ".join(str(rng.randint(100, 999)) for _ in range(n)) for n in (20, 45)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(clean + junk + digits)],
+                                 "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in quality_rules.keep_good(docs).collect()) == list(range(len(clean)))
+
+
 def test_classifier_on_held_out_texts(spark):
     rng = random.Random(6)
     good = [t for t in texts(7, 400) if t and len(t) < 10_000]
