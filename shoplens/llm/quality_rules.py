@@ -8,8 +8,9 @@ built in. A few words follow their language's shares only roughly, so the
 limits on both distances widen for short texts by the distance that chance
 alone adds at their length.
 
-Everything runs as Spark expressions within one row; only the counting of the
-references shuffles, after partial aggregation.
+Everything runs as Spark expressions within one row. The references are written
+once, so that Spark knows their size: a few languages are broadcast, very many
+are joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.storage import materialize
+
 SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "[#*$%&|<>]"
 
@@ -27,8 +30,8 @@ CLASSES = ("upper", "space", "digit", "punctuation", "other")  # what is left ar
 
 # A common word makes up at least this share of its language's words, so a language has at most 200 of them.
 COMMON_SHARE = 0.005
-# References exist for languages with at least this share of all documents: at most 1,000 rows, safe to broadcast.
-LANGUAGE_SHARE = 0.001
+# The distinct words of a language are looked through in this many slices.
+SLICES = 256
 # The limits hold as they are from this many characters and words on; below, they widen.
 FULL_CHARS = 200
 FULL_WORDS = 100
@@ -124,30 +127,35 @@ def _compared(shares: Column, reference: Column, n: Column, largest: float, full
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """Per language, over all documents: class shares, common words and their shares.
 
-    A null language is a language of its own. Languages too rare for a
-    reference of their own get none.
+    A null language is a language of its own. However rare a language is, it has
+    a reference; one of a few documents says little, as each of them shapes it.
     """
     rows = docs.select(F.coalesce(F.col(lang), F.lit("")).alias("ref_lang"),
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
     classes = (rows.select("ref_lang", F.length("text").alias("n_chars"),
                            _let(_signs(F.col("text")), lambda signs: _class_counts(F.col("text"), signs)).alias("c"))
                .groupBy("ref_lang")
-               .agg(F.count("*").alias("docs"), F.sum("n_chars").alias("chars"),
-                    *[F.sum(F.col("c")[i]).alias(f"c{i}") for i in range(len(CLASSES))]))
-    frequent = classes.join(F.broadcast(classes.agg(F.sum("docs").alias("all_docs"))),
-                            F.col("docs") >= F.col("all_docs") * LANGUAGE_SHARE)
-    class_shares = frequent.where("chars > 0").select("ref_lang", _shares(
+               .agg(F.sum("n_chars").alias("chars"), *[F.sum(F.col("c")[i]).alias(f"c{i}") for i in range(len(CLASSES))]))
+    class_shares = classes.where("chars > 0").select("ref_lang", _shares(
         F.array(*[F.col(f"c{i}") for i in range(len(CLASSES))]), F.col("chars")).alias("ref_classes"))
     counts = (rows.select("ref_lang", F.explode(_words(F.col("text"))).alias("word"))
               .groupBy("ref_lang", "word").agg(F.count("*").alias("n")))
-    # Only languages with a reference are looked at, so the totals are few rows and one language's words stay spread.
-    totals = (counts.groupBy("ref_lang").agg(F.sum("n").alias("n_words"))
-              .join(F.broadcast(frequent.select("ref_lang")), "ref_lang"))
-    common = (counts.join(F.broadcast(totals), "ref_lang").where(F.col("n") >= COMMON_SHARE * F.col("n_words"))
-              .groupBy("ref_lang").agg(F.array_sort(F.collect_list(
-                  F.struct("word", (F.col("n") / F.col("n_words")).alias("share")))).alias("common")))
-    return class_shares.join(common, "ref_lang", "left").select(
-        "ref_lang", "ref_classes", F.col("common.word").alias("ref_words"), F.col("common.share").alias("ref_shares"))
+    # A word common in its language is at least as common in its slice, so each slice leaves few words to compare
+    # with the whole language. The first word of a slice brings the slice's total along.
+    by_count = Window.partitionBy("ref_lang", F.pmod(F.xxhash64("word"), F.lit(SLICES))).orderBy(F.desc("n"), "word")
+    whole = by_count.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    common = (counts.select("ref_lang", "word", "n", F.sum("n").over(whole).alias("total"),
+                            F.row_number().over(by_count).alias("place"))
+              .where((F.col("place") == 1) | (F.col("n") >= COMMON_SHARE * F.col("total")))
+              .groupBy("ref_lang").agg(F.sum(F.when(F.col("place") == 1, F.col("total"))).alias("n_words"),
+                                       F.collect_list(F.struct("word", "n")).alias("found"))
+              .select("ref_lang", F.array_sort(F.transform(
+                  F.filter("found", lambda w: w.n >= COMMON_SHARE * F.col("n_words")),
+                  lambda w: F.struct(w.word.alias("word"), (w.n / F.col("n_words")).alias("share")))).alias("common"))
+              .where(F.size("common") > 0))
+    return materialize(class_shares.join(common, "ref_lang", "left").select(
+        "ref_lang", "ref_classes", F.col("common.word").alias("ref_words"), F.col("common.share").alias("ref_shares")),
+        "language-references")
 
 
 def judge(docs: DataFrame, references: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -192,8 +200,7 @@ def judge(docs: DataFrame, references: DataFrame, text: str = "text", lang: str
                         m.w.common.distance.alias("word_distance"))
 
     quality = _let(F.struct(by_word.alias("w"), by_sign.alias("s"), by_line.alias("n_dup_lines")), verdict)
-    # References are bounded: at most 1 / LANGUAGE_SHARE languages of at most 1 / COMMON_SHARE words.
-    return (rows.join(F.broadcast(references), F.col("key") == F.col("ref_lang"), "left")
+    return (rows.join(references, F.col("key") == F.col("ref_lang"), "left")
             .select("doc", quality.alias("quality")))
 
 

@@ -139,6 +139,20 @@ def test_short_texts_are_judged_by_their_make_up(spark):
     assert sorted(r.doc_id for r in quality_rules.keep_good(docs).collect()) == list(range(len(clean)))
 
 
+def test_rare_languages_are_judged_too(spark):
+    # All texts are made up for the test: a frequent language, and one with 13 of 15,013 documents.
+    rng = random.Random(9)
+    frequent = spark.range(15_000).select("id", F.lit(prose(rng, ["the", "of", "and", "to"], 30)).alias("text"),
+                                          F.lit("en").alias("lang"))
+    clean = [prose(rng, ["ja", "on", "ei", "se", "oli", "kun"], 300) for _ in range(10)]
+    junk = [prose(rng, ["".join(rng.choices("aeioubdstr", k=3)) for _ in range(500)], 110),
+            " ".join(str(rng.randint(100, 999)) for _ in range(60)), "#$% &*| " * 2 + "<> ".join(map(str, range(40)))]
+    rare = spark.createDataFrame([(i, t, "fi") for i, t in enumerate(clean + junk)], "id long, text string, lang string")
+    kept = quality_rules.keep_good(frequent.union(rare)).groupBy("lang").agg(F.sort_array(F.collect_set("id")), F.count("*"))
+    found = {r[0]: r for r in kept.collect()}
+    assert found["en"][2] == 15_000 and found["fi"][1] == list(range(len(clean)))
+
+
 def test_classifier_on_held_out_texts(spark):
     rng = random.Random(6)
     good = [t for t in texts(7, 400) if t and len(t) < 10_000]
