@@ -6,11 +6,17 @@ batch the stored dimension holds, for every session seen so far, its
 pageview count and its landing page (lowest pageview id) over all pageviews
 seen so far.
 
-A run processes every daily batch after the last committed one in a single
-distributed job, not one job per day:
+A day may have been merged before all of its pageviews had arrived. The
+manifest therefore keeps each day's number of rows, and a day whose number has
+changed is merged again, with the days after it. Days that the input no longer
+holds stay as they were merged.
+
+A run processes every new or changed daily batch in a single distributed job,
+not one job per day:
 
 1. per (session, day) partials of the pending days: pageview count and
-   lowest (pageview id, URL);
+   lowest (pageview id, URL); unchanged days after a changed one bring the
+   partials stored with them;
 2. the stored state of the touched sessions is the starting point; a running
    window per session over its days (bounded by the number of days, not by
    pageviews) gives the session's state after each day;
@@ -21,7 +27,8 @@ distributed job, not one job per day:
    commits all of it at once.
 
 A stop before the commit leaves the previous days current; the next run picks
-up after the last committed day. Reading the current dimension reads the
+up where they end. Where a day was committed more than once, the newest commit
+counts. Reading the current dimension reads the
 newest snapshot, one folder, instead of every day.
 """
 
@@ -31,7 +38,7 @@ import datetime as dt
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +50,7 @@ DAY_LOG_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("snapshot", T.StringType()),
+    T.StructField("input_rows", T.LongType()),
 ])
 STATE_SCHEMA = T.StructType([
     T.StructField("website_session_id", T.LongType()),
@@ -50,6 +58,15 @@ STATE_SCHEMA = T.StructType([
     T.StructField("first_id", T.LongType()),
     T.StructField("landing_page", T.StringType()),
 ])
+# A day's file: each session's state after the day, and what the day itself brought.
+DAY_SCHEMA = T.StructType([
+    *STATE_SCHEMA.fields,
+    T.StructField("day_pageviews", T.LongType()),
+    T.StructField("day_first", T.StructType([
+        T.StructField("website_pageview_id", T.LongType()),
+        T.StructField("pageview_url", T.StringType()),
+    ])),
+])
 
 
 class DailySessionState:
@@ -63,20 +80,21 @@ class DailySessionState:
     def manifest(self) -> str:
         return f"{self.root}/_days"
 
-    def committed_days(self) -> list[tuple[dt.date, str]]:
-        """(day, partition path) of each committed daily batch: one small row per day."""
+    def _log(self) -> dict[dt.date, Row]:
+        """The newest manifest row of each committed day, oldest day first: one small row per day."""
         log = read_if_present(self.spark, self.manifest, DAY_LOG_SCHEMA)
         if log is None:
-            return []
-        first = log.groupBy("batch_day").agg(F.min_by("path", "committed_at").alias("path"))
-        return [(r["batch_day"], r["path"]) for r in first.orderBy("batch_day").collect()]
+            return {}
+        newest = log.groupBy("batch_day").agg(F.max_by(F.struct(*DAY_LOG_SCHEMA.fieldNames()), "committed_at").alias("r"))
+        return {r["batch_day"]: r for r in newest.select("r.*").orderBy("batch_day").collect()}
+
+    def committed_days(self) -> list[tuple[dt.date, str]]:
+        """(day, partition path) of each committed daily batch."""
+        return [(day, r["path"]) for day, r in self._log().items()]
 
     def _snapshot(self) -> str | None:
-        log = read_if_present(self.spark, self.manifest, DAY_LOG_SCHEMA)
-        if log is None:
-            return None
-        row = log.orderBy(F.col("batch_day").desc(), F.col("committed_at").asc()).select("snapshot").first()
-        return row["snapshot"] if row else None
+        log = self._log()
+        return max(log.values(), key=lambda r: r["committed_at"])["snapshot"] if log else None
 
     def last_day(self) -> dt.date | None:
         days = self.committed_days()
@@ -89,36 +107,45 @@ class DailySessionState:
             return self.spark.createDataFrame([], STATE_SCHEMA)
         return self.spark.read.schema(STATE_SCHEMA).parquet(snapshot)
 
+    def _day_files(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(DAY_SCHEMA).parquet(*paths).withColumn(
+            "_day", F.regexp_extract(F.col("_metadata.file_path"), r"batch_day=([0-9-]+)", 1).cast("date"))
+
     def state_as_of(self, day) -> DataFrame:
         """Each session's state after a given committed day, from the daily partitions."""
         paths = [p for d, p in self.committed_days() if d <= dt.date.fromisoformat(str(day))]
         if not paths:
             return self.spark.createDataFrame([], STATE_SCHEMA)
-        rows = self.spark.read.schema(STATE_SCHEMA).parquet(*paths) \
-            .withColumn("_day", F.regexp_extract(F.col("_metadata.file_path"), r"batch_day=([0-9-]+)", 1)
-                        .cast("date"))
-        latest = rows.groupBy("website_session_id").agg(F.max_by(F.struct(*STATE_SCHEMA.fieldNames()[1:]),
+        latest = self._day_files(paths).groupBy("website_session_id").agg(F.max_by(F.struct(*STATE_SCHEMA.fieldNames()[1:]),
                                                                  "_day").alias("s"))
         return latest.select("website_session_id", "s.*")
 
     def merge(self, pageviews: DataFrame, through=None) -> list[dt.date]:
-        """Merge every pending daily batch (after the last committed day, up to ``through``).
+        """Merge every daily batch, up to ``through``, that is new or has changed since it was merged.
 
-        Returns the days committed by this run.
+        Returns the days committed by this run: those, and the days after the
+        first of them.
         """
-        last = self.last_day()
-        day = F.to_date("created_at")
-        pending = pageviews.withColumn("_day", day)
-        if last is not None:
-            pending = pending.filter(F.col("_day") > F.lit(last))
+        log = self._log()
+        dated = pageviews.withColumn("_day", F.to_date("created_at"))
         if through is not None:
-            pending = pending.filter(F.col("_day") <= F.lit(str(through)).cast("date"))
-        partials = (pending.dropDuplicates(["website_pageview_id"])
+            dated = dated.filter(F.col("_day") <= F.lit(str(through)).cast("date"))
+        arrived = {r["_day"]: r["count"] for r in dated.groupBy("_day").count().collect() if r["_day"] is not None}
+        pending = [d for d, n in arrived.items() if d not in log or log[d]["input_rows"] != n]
+        if not pending:
+            return []
+        start = min(pending)
+        partials = (dated.filter(F.col("_day").isin(pending) if log else F.lit(True))
+                    .dropDuplicates(["website_pageview_id"])
                     .groupBy("website_session_id", "_day")
                     .agg(F.count(F.lit(1)).alias("n"),
                          F.min(F.struct("website_pageview_id", "pageview_url")).alias("first")))
+        later = [r["path"] for d, r in log.items() if d > start and d not in pending]
+        if later:
+            partials = partials.unionByName(self._day_files(later).select(
+                "website_session_id", "_day", F.col("day_pageviews").alias("n"), F.col("day_first").alias("first")))
         touched = partials.select("website_session_id").distinct()
-        current = self.state()
+        current = self.state() if not log or start > max(log) else self.state_as_of(start - dt.timedelta(days=1))
         prior = (current.join(touched, "website_session_id", "left_semi")
                  .select("website_session_id", F.lit(None).cast("date").alias("_day"),
                          F.col("total_pageviews").alias("n"),
@@ -128,11 +155,12 @@ class DailySessionState:
              .rowsBetween(Window.unboundedPreceding, 0))
         running = (prior.unionByName(partials)
                    .select("website_session_id", "_day", F.sum("n").over(w).alias("total_pageviews"),
-                           F.min("first").over(w).alias("first"))
+                           F.min("first").over(w).alias("first"), F.col("n").alias("day_pageviews"),
+                           F.col("first").alias("day_first"))
                    .filter(F.col("_day").isNotNull())
                    .select("website_session_id", F.col("_day").alias("batch_day"), "total_pageviews",
                            F.col("first.website_pageview_id").alias("first_id"),
-                           F.col("first.pageview_url").alias("landing_page")))
+                           F.col("first.pageview_url").alias("landing_page"), "day_pageviews", "day_first"))
         run = uuid.uuid4().hex
         path = f"{self.root}/days/run={run}"
         # Kept for the length of this merge only: the day files, the list of
@@ -143,8 +171,6 @@ class DailySessionState:
             running.hint("rebalance", "batch_day").write.mode("errorifexists").partitionBy("batch_day") \
                 .parquet(path)
             days = [r["batch_day"] for r in running.select("batch_day").distinct().orderBy("batch_day").collect()]
-            if not days:
-                return []
             newest = running.groupBy("website_session_id").agg(
                 F.max_by(F.struct(*STATE_SCHEMA.fieldNames()[1:]), "batch_day").alias("s")).select(
                 "website_session_id", "s.*")
@@ -154,7 +180,8 @@ class DailySessionState:
         finally:
             running.unpersist()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(d, f"{path}/batch_day={d.isoformat()}", now, snapshot) for d in days]
+        rows = [(d, f"{path}/batch_day={d.isoformat()}", now, snapshot,
+                 arrived[d] if d in arrived else log[d]["input_rows"]) for d in days]
         self.spark.createDataFrame(rows, DAY_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest)
         return days
 

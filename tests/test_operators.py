@@ -73,6 +73,31 @@ def test_daily_merge_resumes_without_double_counting(spark, sf0001, tmp_path):
     assert_same_rows([tuple(r) for r in state.dimension(t.sessions).collect()], [tuple(r) for r in want.collect()])
 
 
+def test_daily_merge_takes_in_the_rest_of_a_day(spark, sf0001, tmp_path):
+    from shoplens.plans import model
+    from shoplens.streaming.daily_merge import DailySessionState
+    t = ShopTables(spark, sf0001)
+    state = DailySessionState(spark, str(tmp_path / "state"))
+
+    def check(seen):
+        want = model.session_dimension(t.sessions, seen)
+        assert_same_rows([tuple(r) for r in state.dimension(t.sessions).collect()], [tuple(r) for r in want.collect()])
+
+    day = t.pageviews.groupBy(F.to_date("created_at").alias("d")).count().orderBy(F.desc("count"), "d").first()["d"]
+    noon = F.lit(f"{day} 12:00:00").cast("timestamp_ntz")
+    morning = t.pageviews.filter(F.col("created_at") < noon)
+    state.merge(morning)
+    check(morning)
+    # The afternoon is still missing when the days after it arrive.
+    gap = t.pageviews.filter((F.col("created_at") < noon) | (F.to_date("created_at") > F.lit(day)))
+    assert min(state.merge(gap)) > day
+    check(gap)
+    # Now the whole day arrives, without the days after it.
+    assert min(state.merge(t.pageviews.filter(F.to_date("created_at") <= F.lit(day)))) == day
+    check(t.pageviews)
+    assert state.merge(t.pageviews) == []
+
+
 def test_daily_merge_state_as_of_a_day(spark, sf0001, tmp_path):
     from shoplens.streaming.daily_merge import DailySessionState
     t = ShopTables(spark, sf0001)
