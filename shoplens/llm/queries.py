@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (exact_dedup, language_model, mixing, near_duplicates, packing, quality_classifier,
-                          quality_rules, repeated_passages, token_counts, token_store)
+from shoplens.llm import (exact_dedup, language_model, merkle_manifest, mixing, near_duplicates, packing,
+                          quality_classifier, quality_rules, ranked_search, repeated_passages, secret_scan,
+                          token_counts, token_store)
 from shoplens.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -96,3 +97,34 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model learned from nine tenths of them."""
     held_out = quality_classifier.fold(F.col("doc_id"), 10) == 0
     return language_model.score_documents(documents(spark, data_dir), held_out)
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts of the basic kinds, a digest of their places, and all places."""
+    found = secret_scan.find_secrets(documents(spark, data_dir))
+    basic = [rule.kind for rule in secret_scan.BASE_RULES]
+    of = lambda *kinds: F.filter("found", lambda secret: secret["kind"].isin(*kinds))
+    return found.select("doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in basic],
+                        F.sha2(secret_scan.spelled(of(*basic)), 256).alias("base_sha256"),
+                        secret_scan.spelled(F.col("found")).alias("spans"))
+
+
+def verified_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle tree over all documents, and whether each still belongs to it after every seventh was tampered with.
+
+    Tampering adds one to ``n_chars`` of the rows whose id has a checksum divisible by seven.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = [F.col(c) + 1 if c == "n_chars" else F.col(c) for c in columns]
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    manifest = merkle_manifest.build_manifest(documents(spark, data_dir), columns, carry={
+        "altered": F.when(chosen, merkle_manifest.row_digest(altered))})
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    folded = merkle_manifest.fold(F.coalesce("altered", "leaf"), F.col("proof"))
+    return manifest.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                           folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))
