@@ -78,15 +78,18 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int, end_id: int, doc_i
                   text: str = "text") -> DataFrame:
     """Tokenize documents and cut them into pieces of at most ``size`` tokens."""
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
-        for batch in batches:
-            rows = [(key, start // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4)
-                    for key, ids in zip(batch.column(0).to_pylist(),
-                                        (ids + end for ids in encoder.encode(batch.column(1).to_pylist())))
-                    for start in range(0, len(ids), 4 * size) for part in [ids[start:start + 4 * size]]]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] if rows else
-                                             [pa.array([], pa.int64())] * 5, names=[c.split()[0] for c in
-                                                                                   PIECES.split(", ")])
+        encoder = word_encoder(tokenizer)
+        for rows, ids, ends in (part for batch in batches for part in encoder.encode_parts(batch, 1, end_id)):
+            ids, lengths = ids.astype("<u4"), np.diff(ends, prepend=0)
+            times = -(-lengths // size)
+            doc = np.repeat(np.arange(len(ends)), times)
+            start = (np.arange(len(doc)) - np.repeat(np.cumsum(times) - times, times)) * size
+            length = np.minimum(lengths[doc] - start, size)
+            begin = (ends - lengths)[doc] + start
+            crc = [zlib.crc32(ids[a:b]) for a, b in zip(begin.tolist(), (begin + length).tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0).take(pa.array(doc)), pa.array(start), pa.array(length), pa.array(crc, pa.int64()),
+                 pa.array(lengths[doc])], names=[c.split()[0] for c in PIECES.split(", ")])
 
     return docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(pieces, PIECES)
 

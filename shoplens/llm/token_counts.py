@@ -49,13 +49,14 @@ def count_tokens(docs: DataFrame, tokenizer: str, sections: Sections = title_and
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
-        vocabulary = encoder.tokenizer.get_vocab(with_added_tokens=False)
+        vocabulary = encoder.tokenizer.get_vocab()
         widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         widths[list(vocabulary.values())] = list(map(len, vocabulary))  # one character stands for one byte
-        for batch in batches:
-            texts, rows = [t or "" for t in batch.column(1).to_pylist()], []
-            for key, body, ids in zip(batch.column(0).to_pylist(), texts, encoder.encode(texts)):
-                ends = np.cumsum(widths[np.frombuffer(ids, "<u4")])
+        for part, ids, after in (part for batch in batches for part in encoder.encode_parts(batch, 1)):
+            rows = []
+            for key, body, own in zip(part.column(0).to_pylist(), part.column(1).fill_null("").to_pylist(),
+                                      np.split(ids, after[:-1])):
+                ends = np.cumsum(widths[own])
                 starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
                 parts = sections(body)
                 borders = byte_offsets(body, np.array([p[1:] for p in parts], np.int64).reshape(-1, 2))

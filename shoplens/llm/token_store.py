@@ -146,24 +146,20 @@ def write_store(docs: DataFrame, tokenizer: str, end_id: int, id_type: str = "<u
         store.create_dir(name.rpartition("/")[0], recursive=True)
         keys, lengths = [], []
         with store.open_output_stream(name + ".ids") as out:
-            for batch in batches:
-                for part in range(0, batch.num_rows, 1000):
-                    rows = batch.slice(part, 1000)
-                    keys.append(rows.column(0).fill_null(int(NO_KEY)).to_numpy())
-                    for ids in encoder.encode(rows.column(1).to_pylist()):
-                        whole = np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id))
-                        lengths.append(len(whole))
-                        out.write(whole.astype(id_type).tobytes())
+            for rows, ids, ends in (part for batch in batches for part in encoder.encode_parts(batch, 1, end_id)):
+                keys.append(rows.column(0).fill_null(int(NO_KEY)).to_numpy())
+                lengths.append(np.diff(ends, prepend=0))
+                out.write(ids.astype(id_type).tobytes())
         if lengths:
             row_keys = np.concatenate(keys)
-            offsets = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+            offsets = np.concatenate([[0], np.cumsum(np.concatenate(lengths))])
             index = KeyIndex.build(*np.unique(row_keys, return_index=True))
             packed = io.BytesIO()
             np.savez(packed, keys=row_keys, offsets=offsets, **index.arrays)
             with store.open_output_stream(name + ".index.npz") as out:
                 out.write(packed.getvalue())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([x]) for x in (TaskContext.get().partitionId(), path, len(lengths), int(offsets[-1]))],
+                [pa.array([x]) for x in (TaskContext.get().partitionId(), path, len(row_keys), int(offsets[-1]))],
                 names=["shard", "path", "docs", "ids"])
 
     ordered = docs.select(F.col(doc_id).cast("long"), F.col(text)).repartitionByRange(F.col(doc_id))

@@ -3,76 +3,139 @@
 The byte-pair tokenizers used here never join characters across a single space
 or line break between two other characters. So a text's ids are the ids of its
 words in a row, and a word that was met before need not be encoded again. Nor do
-they join a letter and a single punctuation mark after it. Texts with other white
-space around words are encoded in one piece.
+they join a letter and a single punctuation mark after it. Words are split and
+numbered by column and their ids gathered from one pool, so Python handles only
+words it hasn't met. Texts with other white space around words, or with the
+string of a special token, are encoded in one piece.
 """
 
 from __future__ import annotations
 
+import itertools
 import os
 import sys
 import types
-from array import array
-from collections.abc import Iterable
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from shoplens.functions.workers import ship_by_value
 
-MOST_WORDS = 1_000_000
-MARKS = frozenset(".,;:!?")
+MOST_WORDS = 2_000_000
+ROWS = 5000  # texts encoded at a time
+MARKS = [".", ",", ";", ":", "!", "?"]
+NOTHING, LINE_BREAK, FIRST_MARK = 0, 1, 2  # numbers of the first entries of the pool
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer file of the ``tokenizers`` library; ids as little-endian uint32 bytes."""
+    """Encodes texts as a tokenizer file of the ``tokenizers`` library does without adding special tokens.
+
+    The string of a special token within a text becomes that token, as in the library.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.line_break = self._ids(["\n"])[0]
-        self.marks = {mark: self._ids([mark])[0] for mark in MARKS}
-        self.first: dict[str, bytes] = {}
-        # Words after a space, without that space. One dictionary where the space makes no difference.
-        spaced = self._ids(["a", " a", "1", " 1", ".", " ."])
-        self.spaced = self.first if spaced[::2] == spaced[1::2] else {}
-        self.any_case = len(set(self._ids(["Ab", "ab"]))) == 1
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in encoded]
-
-    def _learn(self, known: dict[str, bytes], words: set[str], prefix: str) -> set[str]:
-        """Encode words not met before; returns those with white space at an end, which do not stand alone."""
-        new = [w for w in words if w not in known]
-        loose = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
-        marked = [w for w in new if w not in loose and w[-1] in MARKS and w[:-1].isalpha()]
-        plain = list({*new, *(w[:-1] for w in marked)}.difference(loose, marked, known))
-        for at in range(0, len(plain), 10_000):
-            part = plain[at:at + 10_000]
-            known.update(zip(part, self._ids([prefix + w for w in part])))
-        known.update([(w, known[w[:-1]] + self.marks[w[-1]]) for w in marked])
-        return loose
-
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """Ids of each text; null counts as empty."""
-        if len(self.first) + len(self.spaced) > MOST_WORDS:
-            self.first.clear()
-            self.spaced.clear()
-        texts = [t or "" for t in texts]
-        lines = [[line.split(" ") for line in (t.lower() if self.any_case and t.isascii() else t).split("\n")]
-                 for t in texts]
-        first = {line[0] for doc in lines for line in doc}
-        spaced = {word for doc in lines for line in doc for word in line[1:]}
-        loose = self._learn(self.first, first, "")
-        loose |= self._learn(self.spaced, spaced, "" if self.spaced is self.first else " ")
-        apart = [bool(loose) and not all(map(loose.isdisjoint, doc)) for doc in lines]
-        start, after = self.first, self.spaced.__getitem__
-        whole = iter(self._ids([t for t, a in zip(texts, apart) if a]))
-        return [next(whole) if a else self.line_break.join(
-            [start[line[0]] + b"".join(map(after, line[1:])) for line in doc]) for doc, a in zip(lines, apart)]
+        self.tokenizer, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.plain.encode_special_tokens = True  # for words, which never hold such a token's string
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        one, spaced, lower, upper = ([e.ids for e in self.plain.encode_batch_fast(texts, add_special_tokens=False)]
+                                     for texts in (["a", "1", "."], [" a", " 1", " ."], ["ab"], ["Ab"]))
+        self.space = "" if one == spaced else " "  # what tells later words from a line's first one
+        self.any_case = lower == upper
+        self._forget()
+
+    def _forget(self) -> None:
+        """The pool holds ids of numbered entries, which end at ``ends``; ``known`` are the entries' texts."""
+        self.pool, self.ends, self.known = np.empty(0, np.uint32), np.empty(0, np.int64), pa.array([], pa.string())
+        self._encode_new(pa.array(["", "\n", *MARKS]))
+
+    def _add(self, ids: np.ndarray, ends: np.ndarray) -> None:
+        self.ends = np.concatenate([self.ends, ends + len(self.pool)])
+        self.pool = np.concatenate([self.pool, ids])
+
+    def _add_encoded(self, tokenizer, texts: list[str]) -> None:
+        for at in range(0, len(texts), 10_000):
+            found = [e.ids for e in tokenizer.encode_batch_fast(texts[at:at + 10_000], add_special_tokens=False)]
+            ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+            self._add(np.fromiter(itertools.chain.from_iterable(found), np.uint32, ends[-1]), ends)
+
+    def _encode_new(self, texts: pa.Array) -> None:
+        self._add_encoded(self.plain, texts.to_pylist())
+        self.known = pa.concat_arrays([self.known, texts])
+
+    def _gather(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of numbered entries in a row, and where each entry's ids end."""
+        sizes = np.diff(self.ends, prepend=0)[numbers]
+        after = np.cumsum(sizes)
+        return self.pool[np.repeat(self.ends[numbers] - after, sizes) + np.arange(sizes.sum())], after
+
+    def _learn(self, words: pa.Array) -> None:
+        """Encode distinct words not met before, from their stem and a mark or a line break at its ends."""
+        broken = pc.starts_with(words, "\n")
+        bodies = pc.if_else(broken, pc.utf8_slice_codeunits(words, 1), words)
+        marks = pc.index_in(pc.utf8_slice_codeunits(bodies, -1), value_set=pa.array(MARKS))
+        short = pc.utf8_slice_codeunits(bodies, 0, -1)
+        marked = pc.and_(marks.is_valid(), pc.utf8_is_alpha(pc.utf8_ltrim(short, " ")))
+        stems = pc.if_else(marked, short, bodies)
+        distinct = stems.unique()
+        self._encode_new(distinct.filter(pc.invert(pc.is_in(distinct, value_set=self.known))))
+        made = pc.invert(pc.is_in(words, value_set=self.known))
+        parts = np.stack([np.where(broken, LINE_BREAK, NOTHING), pc.index_in(stems, value_set=self.known).to_numpy(),
+                          np.where(marked, marks.fill_null(0).to_numpy() + FIRST_MARK, NOTHING)], axis=1)
+        ids, ends = self._gather(parts[made.to_numpy(zero_copy_only=False)].ravel())
+        self._add(ids, ends[2::3])
+        self.known = pa.concat_arrays([self.known, words.filter(made)])
+
+    def encode(self, texts: pa.Array, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and where each text's ids end. ``end`` follows every text; null counts as empty."""
+        if len(self.known) > MOST_WORDS:
+            self._forget()
+        texts = texts.fill_null("")
+        lower = pc.ascii_lower(texts)
+        whole = np.zeros(len(texts), bool)
+        for token in self.special:
+            whole |= pc.match_substring(lower, token).to_numpy(zero_copy_only=False)
+        cased = pc.if_else(pc.string_is_ascii(texts), lower, texts) if self.any_case else texts
+        words = pc.split_pattern(pc.replace_substring(cased, "\n", " \n"), " ")
+        borders = words.offsets.to_numpy() - words.offsets[0].as_py()
+        row = np.repeat(np.arange(len(texts)), np.diff(borders))
+        found = words.flatten().dictionary_encode()
+        order, names = found.indices.to_numpy().astype(np.int64), found.dictionary
+        bodies = pc.if_else(pc.starts_with(names, "\n"), pc.utf8_slice_codeunits(names, 1), names)
+        apart = pc.or_(pc.equal(bodies, ""), pc.not_equal(bodies, pc.utf8_trim_whitespace(bodies)))
+        whole[row[apart.to_numpy(zero_copy_only=False)[order]]] = True
+
+        first = names.take(pa.array(order[borders[:-1]]))
+        later = pc.if_else(pc.starts_with(names, "\n"), names, pc.binary_join_element_wise(self.space, names, ""))
+        pieces = pa.concat_arrays([later, first])
+        new = pieces.filter(pc.invert(pc.is_in(pieces, value_set=self.known))).unique()
+        self._learn(new.filter(pc.not_equal(new, "")))
+        numbers = pc.index_in(pieces, value_set=self.known).fill_null(NOTHING).to_numpy()
+        order = numbers[order].astype(np.int64)
+        order[borders[:-1]] = numbers[len(names):]
+
+        kept = len(self.ends), len(self.pool)  # what follows is not remembered
+        order[whole[row]] = NOTHING
+        order[borders[:-1][whole]] = len(self.ends) + np.arange(np.count_nonzero(whole))
+        self._add_encoded(self.tokenizer, texts.filter(pa.array(whole)).to_pylist())
+        if end is not None:
+            order = np.insert(order, borders[1:], len(self.ends))
+            self._add(np.array([end], np.uint32), np.array([1]))
+            borders = borders + np.arange(len(borders))
+        ids, ends = self._gather(order)
+        self.ends, self.pool = self.ends[:kept[0]], self.pool[:kept[1]]
+        return ids, np.append(0, ends)[borders[1:]]
+
+    def encode_parts(self, batch: pa.RecordBatch, text: int, end: int | None = None
+                     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """A batch in parts of bounded length, each with the ids of column ``text`` as ``encode`` gives them."""
+        for at in range(0, batch.num_rows, ROWS):
+            rows = batch.slice(at, ROWS)
+            yield rows, *self.encode(rows.column(text), end)
 
 
 def word_encoder(path: str) -> WordEncoder:

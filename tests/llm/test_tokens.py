@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -25,22 +26,30 @@ def odd_texts() -> list[str | None]:
     """Texts made up for the test from pieces that split badly."""
     rng = random.Random(3)
     pieces = ["the", "The", "don't", "it's,", "end.", "A.B.", "...", "x,", ",x", "é", "é", "ΟΔΟΣ", "straße", "12", "3.4",
-              "日本語", "🙂", "<|endoftext|>", "a\tb", "c d", "​", "\x1c", "'s", "I'LL!", "\r", "ǅ", "ß?", "²."]
+              "日本語", "🙂", "a\tb", "c d", "​", "\x1c", "'s", "I'LL!", "\r", "ǅ", "ß?", "²."]
     gaps = [" ", " ", " ", " ", "\n", "  ", "\n\n", " \n", "\t", ""]
     texts = ["".join(rng.choice(pieces) + rng.choice(gaps[:rng.choice([4, 5, 10])]) for _ in range(rng.randint(1, 30)))
              for _ in range(800)]
-    return [*texts, *(t.strip() for t in texts), None, "", " ", "\n", "a", "word " * 20_000]
+    special = ["a <|endoftext|> b", "<|ENDOFTEXT|>", "x <|StartOfText|>.", "<|startoftext|>", "<|endoftext|"]
+    return [*texts, *(t.strip() for t in texts), *special, *(f"{t} {s}" for t in texts[:20] for s in special), None, "", " ", "\n", "a", "word " * 20_000]
+
+
+def plain_ids(name: str, texts: list[str | None], end: list[int]) -> list[bytes]:
+    """Ids of whole texts by the tokenizer as it comes."""
+    tokenizer = Tokenizer.from_file(path(name))
+    return [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + end, "<u4").tobytes() for t in texts]
 
 
 @pytest.mark.parametrize("name", FILES)
-def test_words_in_a_row_equal_whole_text(name):
-    tokenizer, texts = Tokenizer.from_file(path(name)), odd_texts()
-    tokenizer.encode_special_tokens = True
-    whole = [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+@pytest.mark.parametrize("end", [None, 2])
+def test_words_in_a_row_equal_whole_text(name, end):
+    texts = odd_texts()
     encoder = WordEncoder(path(name))
     for _ in range(2):  # the second time from memory
-        for text, got, expected in zip(texts, encoder.encode(texts), whole):
-            assert got == expected, repr(text)
+        ids, ends = encoder.encode(pa.array(["skipped", *texts]).slice(1), end)
+        parts = np.split(ids.astype("<u4"), ends[:-1])
+        for text, got, expected in zip(texts, parts, plain_ids(name, texts, [] if end is None else [end]), strict=True):
+            assert got.tobytes() == expected, repr(text)
 
 
 def table(spark, texts):
@@ -49,10 +58,10 @@ def table(spark, texts):
 
 
 def test_token_store_round_trip(spark):
-    texts, encoder = odd_texts()[:300] + [None], WordEncoder(path(FILES[1]))
+    texts = odd_texts()[-150:] + [None]
     manifest = token_store.write_store(table(spark, texts), path(FILES[1]), end_id=2)
     got = sorted(tuple(r) for r in token_store.read_store(manifest).collect())
-    ids = [i + b"\2\0\0\0" for i in encoder.encode(texts)]
+    ids = plain_ids(FILES[1], texts, [2])
     expected, start = [], 0
     for key in sorted([*range(len(texts)), 0, 1]):
         expected.append((key, start, len(ids[key]) // 4, zlib.crc32(ids[key])))
@@ -72,13 +81,12 @@ def test_key_index_is_minimal_and_rejects_unknown_keys():
 
 
 def test_section_counts_add_up_to_the_whole(spark):
-    texts = odd_texts()[:300] + [None]
+    texts = odd_texts()[-300:] + [None]
     rows = token_counts.count_tokens(table(spark, texts), path(FILES[1])).collect()
     totals = defaultdict(int)
     for r in rows:
         totals[r.doc_id] += r.n_tokens
     tokenizer = Tokenizer.from_file(path(FILES[1]))
-    tokenizer.encode_special_tokens = True
     for key, text in enumerate(texts):
         encoded = tokenizer.encode(text or "", add_special_tokens=False)
         assert totals[key] == len(encoded.ids) * (2 if key < 2 else 1)
@@ -90,9 +98,9 @@ def test_section_counts_add_up_to_the_whole(spark):
 
 
 def test_packing_covers_every_token_once(spark):
-    texts, encoder = odd_texts(), WordEncoder(path(FILES[0]))
+    texts = odd_texts()
     rows = packing.pack(table(spark, texts), path(FILES[0]), size=64).collect()
-    ids = [i + b"\2\0\0\0" for i in encoder.encode(texts)]
+    ids = plain_ids(FILES[0], texts, [2])
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         pieces[r.doc_id].append(r)
