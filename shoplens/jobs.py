@@ -14,8 +14,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import (attribution, behaviour, bounce, buyers, experiments, funnels, measures, model, paths,
-                            predictive, quality, raw_update, views, warehouse)
-from shoplens.session import shared_dir
+                            predictive, quality, raw_update, refresh, views, warehouse)
+from shoplens.session import new_run_dir, shared_dir
 from shoplens.streaming import daily_merge
 from shoplens.sinks.versioned import VersionedStore
 from shoplens.sources import dump
@@ -557,6 +557,27 @@ def dump_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_update.update_raw_tables(t, t.dump_lines, VersionedStore(spark, _store_root(spark, "raw_updated", data_dir)))
 
 
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole nightly run from dump files to lasting reports; the new daily channel report as later sessions read it."""
+    t = _tables(spark, data_dir)
+    raw = VersionedStore(spark, _store_root(spark, "nightly_raw", data_dir))
+    reports = _store_root(spark, "nightly_reports", data_dir)
+    refresh.nightly_refresh(t, t.dump_lines, raw, _store_root(spark, "nightly_warehouse", data_dir), reports)
+    warehouse.open_reports(spark, reports)
+    return spark.table("daily_channel_summary")
+
+
+def report_change_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily channel report, correct it from the records that dump files change, and list what changed."""
+    t = _tables(spark, data_dir)
+    raw = VersionedStore(spark, _store_root(spark, "raw_updated", data_dir))
+    report = refresh.StoredReport(spark, new_run_dir(spark, "daily_report"))
+    report.build(t)
+    raw_update.update_raw_tables(t, t.dump_lines, raw)
+    changed = report.correct(t, refresh.StoredTables(spark, raw), raw.current("dump_updates"))
+    return changed.select("report_date", "channel_group", *[f"{side}_{c}" for c in refresh.FIGURES for side in ("old", "new")])
+
+
 # ---- attribution, experiments and prediction ---------------------------------------
 
 def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

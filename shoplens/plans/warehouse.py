@@ -1,4 +1,4 @@
-"""Warehouse jobs: build the star schema, publish reporting views, backfill channels."""
+"""Warehouse jobs: build the star schema, publish reports for one session or for all, backfill channels."""
 
 from __future__ import annotations
 
@@ -22,15 +22,47 @@ def build_warehouse(tables: ShopTables, root: str, calendar_start="2021-01-01",
     from de-duplicated raw rows, then commits them together. Returns
     (table_name, row_count) of the tables as written.
     """
-    spark = tables.spark
-    store = VersionedStore(spark, root)
+    store = VersionedStore(tables.spark, root)
     store.write("dim_session_activity", model.session_dimension(tables.sessions, tables.pageviews))
     store.write("fact_orders", model.fact_orders(tables.orders))
     store.write("fact_order_items", model.fact_order_items(tables.order_items))
-    store.write("dim_date", model.dim_date(spark, calendar_start, calendar_end))
+    store.write("dim_date", model.dim_date(tables.spark, calendar_start, calendar_end))
     return store.commit()
 
 
+def report_frames(tables: ShopTables, root: str) -> dict[str, DataFrame]:
+    """The five reports over the newest warehouse version and the raw session and pageview tables."""
+    store = VersionedStore(tables.spark, root)
+    dim, fact = store.current("dim_session_activity"), store.current("fact_orders")
+    return {
+        "daily_channel_summary": views.daily_channel_summary(dim, fact),
+        "customer_loyalty": views.customer_loyalty(fact, dim),
+        "customer_cohorts": views.customer_cohorts(fact),
+        "session_landing_pages": views.session_landing_pages(tables.sessions, tables.pageviews, fact),
+        "billing_exposures": views.billing_exposures(tables.sessions, tables.pageviews, fact),
+    }
+
+
+def store_reports(tables: ShopTables, warehouse_root: str, reports_root: str) -> None:
+    """Write the five reports as tables and switch all of them at once.
+
+    Later sessions read them with ``open_reports``. Until the switch, and if
+    this run fails, they see the reports of the last finished run.
+    """
+    store = VersionedStore(tables.spark, reports_root)
+    for name, frame in report_frames(tables, warehouse_root).items():
+        store.write(name, frame)
+    store.commit()
+
+
+def open_reports(spark: SparkSession, reports_root: str) -> list[str]:
+    """Make the reports of the newest finished run readable by name in this session; returns the names."""
+    paths = VersionedStore(spark, reports_root).current_paths().collect()  # one row per report
+    for row in paths:
+        spark.read.parquet(row.path).createOrReplaceTempView(row.table_name)
+    return sorted(row.table_name for row in paths)
+
+
 def publish_views(spark: SparkSession, tables: ShopTables, root: str) -> DataFrame:
     """Drop and recreate the five reporting views over the newest warehouse version.
 
@@ -38,16 +70,7 @@ def publish_views(spark: SparkSession, tables: ShopTables, root: str) -> DataFra
     sees); the reports over the raw session and pageview tables read them
     de-duplicated. Returns (view_name, row_count).
     """
-    store = VersionedStore(spark, root)
-    dim = store.current("dim_session_activity")
-    fact = store.current("fact_orders")
-    frames = {
-        "daily_channel_summary": views.daily_channel_summary(dim, fact),
-        "customer_loyalty": views.customer_loyalty(fact, dim),
-        "customer_cohorts": views.customer_cohorts(fact),
-        "session_landing_pages": views.session_landing_pages(tables.sessions, tables.pageviews, fact),
-        "billing_exposures": views.billing_exposures(tables.sessions, tables.pageviews, fact),
-    }
+    frames = report_frames(tables, root)
     out = None
     for name in REPORTING_VIEWS:
         spark.catalog.dropTempView(name)

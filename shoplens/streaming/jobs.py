@@ -17,7 +17,7 @@ batch re-run after a failure writes nothing twice.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +49,21 @@ ORDER_REVENUE_SCHEMA = T.StructType([
     T.StructField("revenue_usd", T.DecimalType(22, 2)),
 ])
 
+CART_STEPS = {"/cart": 1, "/shipping": 2, "/billing": 3, "/billing-2": 3}
+CART_EVENT_SCHEMA = T.StructType([
+    T.StructField("website_session_id", T.LongType()),
+    T.StructField("last_cart_at", T.TimestampNTZType()),
+    T.StructField("furthest", T.IntegerType()),
+    T.StructField("ordered", T.BooleanType()),
+])
+CART_SCHEMA = T.StructType([
+    T.StructField("website_session_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("last_cart_at", T.TimestampNTZType()),
+    T.StructField("furthest_step", T.StringType()),
+    T.StructField("abandoned", T.BooleanType()),
+])
+
 
 @dataclass
 class StreamSettings:
@@ -204,3 +219,51 @@ def order_revenue_by_channel(spark: SparkSession, settings: StreamSettings, sess
 
     _run(read_stream(spark, settings, ORDERS), settings, handle, "order_revenue_by_channel")
     return out
+
+
+class CartList(UpsertLog):
+    """Carts with their present state; ``abandoned()`` lists those that wait for an order."""
+
+    def abandoned(self) -> DataFrame:
+        return self.current().where("abandoned").drop("abandoned")
+
+
+def abandoned_carts(spark: SparkSession, settings: StreamSettings, orders_dir: str, sessions: DataFrame) -> CartList:
+    """Keep the list of carts without an order from two streams: pageviews in ``source_dir``, orders in ``orders_dir``.
+
+    What is known of a session is the latest cart view, the furthest checkout
+    page and whether an order came. These only grow and repeats leave them as they are, so
+    rows may come in any order and more than once: each batch stores what it adds per
+    session, and the list gets the new state of the sessions it touched. A cart
+    leaves the list with its order, however late.
+    """
+    log = BatchLog(spark, f"{settings.root}/cart_events", CART_EVENT_SCHEMA)
+    out = CartList(spark, f"{settings.root}/carts", CART_SCHEMA, ["website_session_id"])
+    url = F.col("pageview_url")
+    step = F.coalesce(*[F.when(url == page, place) for page, place in CART_STEPS.items()])
+    views = read_stream(spark, settings, PAGEVIEWS).where(url.isin(*CART_STEPS)).select(
+        "website_session_id", F.when(url == "/cart", F.col("created_at")).alias("last_cart_at"), step.alias("furthest"),
+        F.lit(False).alias("ordered"))
+    orders = read_stream(spark, replace(settings, source_dir=orders_dir), ORDERS).select(
+        "website_session_id", F.lit(None).cast("timestamp_ntz").alias("last_cart_at"), F.lit(0).alias("furthest"),
+        F.lit(True).alias("ordered"))
+
+    def known(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("website_session_id").agg(*[F.max(c).alias(c) for c in CART_EVENT_SCHEMA.names[1:]])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if out.has_batch(batch_id):
+            return
+        log.append(known(batch), batch_id)
+        touched = log.read_batch(batch_id).select("website_session_id")
+        carts = known(log.read().join(touched, "website_session_id", "left_semi")).where("last_cart_at IS NOT NULL")
+        users = sessions.select("website_session_id", "user_id")
+        out.append(carts.join(users, "website_session_id", "left").select(
+            "website_session_id", "user_id", "last_cart_at",
+            F.element_at(F.array(*map(F.lit, ("cart", "shipping", "billing"))), F.col("furthest")).alias("furthest_step"),
+            (~F.col("ordered")).alias("abandoned")), batch_id)
+        log.maybe_compact(batch_id, settings.compact_every)
+        out.maybe_compact(batch_id, settings.compact_every)
+
+    _run(views.unionByName(orders), settings, handle, "abandoned_carts")
+    return out
