@@ -13,7 +13,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import (attribution, behaviour, bounce, buyers, experiments, funnels, measures, model, paths,
+from shoplens.functions import columns as C
+from shoplens.plans import (attribution, audience, behaviour, bounce, buyers, experiments, funnels, measures, model, paths,
                             predictive, quality, raw_update, refresh, views, warehouse)
 from shoplens.session import new_run_dir, shared_dir
 from shoplens.streaming import daily_merge
@@ -466,6 +467,41 @@ def session_dim_incremental_merge(spark: SparkSession, data_dir: str) -> DataFra
     return state.dimension(t.sessions)
 
 
+# ---- visitors over time ----------------------------------------------------------
+
+def visitor_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each channel's new visitors who are still away after each number of days."""
+    return behaviour.visitor_return_curve(_tables(spark, data_dir).sessions)
+
+
+def ordered_checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly checkout funnel of steps reached in true order and within half an hour."""
+    t = _tables(spark, data_dir)
+    return funnels.ordered_checkout_funnel(t.sessions, t.pageviews)
+
+
+def page_audience_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated visitors per month and page, and those of them without an order, from stored daily summaries."""
+    t = _tables(spark, data_dir)
+    stored = audience.DailyAudiences(spark, new_run_dir(spark, "page_audiences"))
+    stored.add_days(t.sessions, t.pageviews, t.orders)
+    return stored.estimate(C.month_start("day")).withColumnRenamed("period", "month_start")
+
+
+def billing_test_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily reading of the billing test with a p-value that may be looked at every day."""
+    t = _tables(spark, data_dir)
+    return experiments.billing_test_monitor(t.pageviews, t.orders)
+
+
+def loyalty_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer's loyalty tier over time, written as a new version that replaces the earlier one."""
+    store = VersionedStore(spark, _store_root(spark, "loyalty_tiers", data_dir))
+    written = store.write("loyalty_tier_history", buyers.loyalty_tier_history(_tables(spark, data_dir).orders))
+    store.commit()
+    return written
+
+
 # ---- data quality --------------------------------------------------------------
 
 def raw_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 ``Window.orderBy(...)`` with no partition moves every row into one task. For
 a ranking over all buyers that is one task holding the whole table. Here the
 rows are range-partitioned on the ranking order (Spark samples the bounds,
-so partitions are balanced even when values are heavily skewed); each
+so partitions are balanced even when values are heavily skewed) and written once,
+because another run of the same plan may sample other bounds; each
 partition ranks its own rows; and a per-partition summary (one row per
 partition, so its size is bounded by the partition count) gives each
 partition its offset in count and in running sum.
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import new_run_dir
+
 
 def global_rank(df: DataFrame, order: Sequence[Column], sum_col: str | None = None,
                 partitions: int | None = None, rank_name: str = "rank",
@@ -27,7 +30,9 @@ def global_rank(df: DataFrame, order: Sequence[Column], sum_col: str | None = No
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    path = new_run_dir(spark, "ranked")
+    df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
     w = Window.partitionBy("_part").orderBy(*order)
     local = ranged.withColumn("_lrank", F.row_number().over(w))
     aggs = [F.count(F.lit(1)).alias("_pcount")]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import columns as C
@@ -133,3 +133,28 @@ def product_pair_affinity(items: DataFrame) -> DataFrame:
         F.col("orders_with_both").cast("long").alias("orders_with_both"), support.alias("support"),
         confidence.alias("confidence"),
         F.try_divide(confidence, C.ratio(F.col("nb"), F.col("n_orders"))).alias("lift"))
+
+
+def visitor_return_curve(sessions: DataFrame) -> DataFrame:
+    """Per channel and day on which someone returned: who was still away and followed, who returned, the share away.
+
+    The share is a Kaplan-Meier curve, so new visitors who may yet return count
+    for as long as they have been followed, which is until the day of the
+    latest session of all. Sessions are first reduced to one row per user and
+    day, so an account with very many of them weighs no more than its days.
+    """
+    order = F.struct("created_at", "website_session_id")
+    days = sessions.groupBy("user_id", F.to_date("created_at").alias("day")).agg(
+        F.count("*").alias("n"), F.min_by(F.struct("is_repeat_session", C.channel_group().alias("channel")), order).alias("first"))
+    users = days.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("day", "n", "first"))).alias("days"))
+    first, last = F.col("days")[0], sessions.agg(F.to_date(F.max("created_at")).alias("last"))
+    again = F.when(first["n"] > 1, first["day"]).otherwise(F.get("days", F.lit(1))["day"])
+    followed = users.where(first["first"]["is_repeat_session"] == 0).crossJoin(F.broadcast(last)).select(
+        first["first"]["channel"].alias("channel_group"), F.datediff(F.coalesce(again, "last"), first["day"]).alias("day"),
+        again.isNotNull().alias("back"))
+    per_day = followed.groupBy("channel_group", "day").agg(F.count("*").alias("n"), F.count_if("back").alias("returned"))
+    by_day = Window.partitionBy("channel_group").orderBy("day")  # one row per day and channel
+    at_risk = per_day.withColumn("at_risk", F.sum("n").over(by_day.rowsBetween(0, Window.unboundedFollowing)))
+    share = F.product(1 - F.col("returned") / F.col("at_risk")).over(by_day)
+    return at_risk.withColumn("away_share", share).where("returned > 0").select(
+        "channel_group", "day", "at_risk", "returned", "away_share")

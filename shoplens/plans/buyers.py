@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import columns as C
@@ -110,3 +110,34 @@ def repeat_purchase_forecast(sessions: DataFrame, orders: DataFrame, horizon_day
             .select("user_id", F.col("day").alias("as_of"), "orders", "last_order_at",
                     ((F.coalesce("placed", F.lit(0)) + prior * F.col("average"))
                      / (F.coalesce("buyers", F.lit(0)) + prior)).alias("expected_orders")))
+
+
+def loyalty_tier_history(orders: DataFrame, top: float = 0.2) -> DataFrame:
+    """Each buyer's loyalty tier over time, as intervals of months, with the orders placed in each.
+
+    At the start of a month, the buyers with the highest revenue so far (a share of ``top``, rounded
+    up) are 'premier' for that month, all others 'standard', as are new buyers. All months are ranked
+    in one go over all tasks; a buyer's own months are few, so the intervals are found per buyer.
+    """
+    monthly = orders.groupBy("user_id", C.month_start("created_at").alias("month")).agg(
+        F.count("*").alias("orders"), F.sum("price_usd").cast(MONEY_SUM).alias("revenue_usd"))
+    last = monthly.agg(F.max("month").alias("last"))
+    buyers = monthly.groupBy("user_id").agg(F.min("month").alias("first")).crossJoin(F.broadcast(last))
+    by_month = Window.partitionBy("user_id").orderBy("month")
+    months = buyers.select("user_id", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")).join(
+        monthly, ["user_id", "month"], "left").select(
+        "user_id", "month", F.coalesce("orders", F.lit(0)).alias("orders"),
+        F.coalesce("revenue_usd", F.lit(0)).cast(MONEY_SUM).alias("revenue_usd"),
+        F.sum("revenue_usd").over(by_month.rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    # Buyers in their first month have no earlier revenue and rank last.
+    ranked = global_rank(months, [F.col("month"), F.col("before").desc_nulls_last(), F.col("user_id")])
+    sizes = ranked.groupBy("month").agg(F.min("rank").alias("start"), F.count("before").alias("ranked"))
+    place = F.col("rank") - F.col("start") + 1
+    premier = F.col("before").isNotNull() & (place <= F.ceil(F.lit(str(top)).cast("decimal(9,8)") * F.col("ranked")))
+    held = ranked.join(F.broadcast(sizes), "month").withColumn("tier", F.when(premier, "premier").otherwise("standard"))
+    changed = F.coalesce((F.col("tier") != F.lag("tier").over(by_month)).cast("int"), F.lit(0))
+    intervals = held.withColumn("changed", changed).withColumn("part", F.sum("changed").over(by_month)).groupBy(
+        "user_id", "part", "tier").agg(F.min("month").alias("valid_from"), F.sum("orders").alias("orders"),
+                                       F.sum("revenue_usd").cast(MONEY_SUM).alias("revenue_usd"))
+    following = F.lead("valid_from").over(Window.partitionBy("user_id").orderBy("valid_from"))
+    return intervals.select("user_id", "valid_from", following.alias("valid_to"), "tier", "orders", "revenue_usd")

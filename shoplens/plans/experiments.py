@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -225,3 +225,41 @@ def bootstrap_lift_interval(sessions: DataFrame, pageviews: DataFrame, orders: D
 
 
 ship_by_value(__name__)
+
+
+def billing_test_monitor(pageviews: DataFrame, orders: DataFrame, control: str = "/billing", variant: str = "/billing-2",
+                         start: str = "2021-09-10", end: str = "2021-11-10", spread: float = 0.1) -> DataFrame:
+    """One row per day of the billing test: traffic and conversions so far, their difference, and a p-value.
+
+    The test may be read every day and stopped as soon as ``p_value`` is low
+    enough: it is the least value so far of a mixture sequential test, which
+    stays under a level by chance with at most that probability, however often
+    it is read. ``spread`` is the size of difference that one expects to find.
+    """
+    first = pageviews.where(F.col("pageview_url").isin(control, variant) & C.in_range("created_at", start, end)).groupBy(
+        "website_session_id").agg(F.min_by(F.struct("pageview_url", F.to_date("created_at").alias("day")),
+                                           "website_pageview_id").alias("view"))
+    ordered = orders.groupBy("website_session_id").agg(F.to_date(F.min("created_at")).alias("ordered"))
+    arms = first.join(ordered, "website_session_id", "left").select(
+        F.when(F.col("view.pageview_url") == control, "control").otherwise("variant").alias("arm"),
+        F.explode(F.array_compact(F.array(
+            F.struct(F.col("view.day").alias("day"), F.lit("sessions").alias("what")),
+            F.when(F.col("ordered").isNotNull(), F.struct(F.greatest("ordered", "view.day").alias("day"),
+                                                          F.lit("conversions").alias("what")))))).alias("event"))
+    names = [f"{arm}_{what}" for arm in ("control", "variant") for what in ("sessions", "conversions")]
+    per_day = arms.groupBy(F.col("event.day").alias("test_date")).agg(*[
+        F.count_if((F.col("arm") == name.split("_")[0]) & (F.col("event.what") == name.split("_")[1])).alias(name)
+        for name in names])
+    days = orders.sparkSession.range(1).select(F.explode(F.sequence(
+        F.lit(start).cast("date"), F.date_sub(F.lit(end).cast("date"), 1))).alias("test_date"))
+    so_far = Window.orderBy("test_date")  # one row per day of the test
+    counts = days.join(per_day, "test_date", "left").select("test_date", *[
+        F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in names])
+    n, m, x, y = (F.col(name) for name in ("control_sessions", "variant_sessions", "control_conversions", "variant_conversions"))
+    pooled, t2 = C.ratio(x + y, n + m), spread ** 2
+    known = counts.withColumn("lift", C.ratio(y, m) - C.ratio(x, n)).withColumn(
+        "v", pooled * (1 - pooled) * (C.ratio(F.lit(1), n) + C.ratio(F.lit(1), m)))
+    lift, v = F.col("lift"), F.col("v")
+    value = F.when(v > 0, F.sqrt((v + t2) / v) * F.exp(-lift * lift * t2 / (2 * v * (v + t2)))).otherwise(1.0)
+    return known.select("test_date", "control_sessions", "control_conversions", "variant_sessions", "variant_conversions",
+                        "lift", F.least(F.min(value).over(so_far), F.lit(1.0)).alias("p_value"))

@@ -263,3 +263,80 @@ def cart_pre_post(pageviews: DataFrame, orders: DataFrame, cart: str = "/cart",
         F.col("_revenue").cast("double").alias("total_revenue"),
         "average_order_value",
         C.ratio(F.col("_revenue"), F.col("cart_sessions")).alias("revenue_per_cart_session"))
+
+
+# ---- steps in true order ------------------------------------------------------
+
+ORDERED_STEPS = [["/products"], ["/the-woolly-otter", "/the-velvet-fox", "/the-cocoa-koala", "/the-harbor-seal-mini"],
+                 ["/cart"], ["/shipping"], ["/billing", "/billing-2"], ["/thank-you-for-your-order"]]
+NEVER = 1 << 60
+
+
+def steps_reached(pageviews: DataFrame, steps: Sequence[Sequence[str]] = ORDERED_STEPS, within_minutes: int = 30,
+                  hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Per session with a view of any step: ``reached``, the last step it came to in order and in time.
+
+    Step k counts if there are views of steps 1 to k with rising ids, none more
+    than ``within_minutes`` after that of step 1. Of all chains that have come to a
+    step, the one that began last has the most time left, so its beginning is
+    all that must be remembered per step while views pass by in order.
+
+    A session with more than ``hot_rows`` views is cut into ranges of ids that are
+    read side by side. A range can't know which chains enter it. So for every step
+    at which one may stand on entry, it tells how early each later step can be
+    had, and the ranges are joined from these few numbers.
+    """
+    n, limit = len(steps), within_minutes * 60_000_000
+    url, epoch = F.col(URL), F.lit("1970-01-01").cast("timestamp_ntz")
+    views = pageviews.select(SESSION, "website_pageview_id", F.coalesce(
+        *[F.when(url.isin(*pages), place) for place, pages in enumerate(steps)]).alias("step"),
+        F.timestamp_diff("MICROSECOND", epoch, F.col("created_at")).alias("at")).where("step IS NOT NULL")
+    hot = views.groupBy(SESSION).agg(F.count("*").alias("n")).where(F.col("n") > hot_rows).select(
+        SESSION, F.lit(True).alias("hot"))
+    part = F.when(F.col("hot"), F.floor(F.col("website_pageview_id") / hot_rows)).otherwise(0)
+    ranges = views.join(F.broadcast(hot), SESSION, "left").groupBy(SESSION, part.alias("part")).agg(
+        F.first("hot").alias("hot"), F.array_sort(F.collect_list(F.struct("website_pageview_id", "step", "at"))).alias("views"))
+
+    # Row 0: when the latest chain begun in this range that came to a step began. Row i: the earliest time by which a
+    # chain that enters with i steps done can have each later step. One row will do if there is only one range.
+    begun = F.array(*[F.lit(-NEVER)] * n)
+    entered = F.array(begun, *[F.array(*[F.lit(NEVER)] * n)] * (n - 1))
+
+    def pass_by(known: Column, view: Column) -> Column:
+        def updated(row: Column, i: Column, old: Column, step: Column) -> Column:
+            before = F.get(row, step - 1)
+            here = F.when(step == 0, F.greatest(old, view["at"])).when(
+                before >= view["at"] - limit, F.greatest(old, before)).otherwise(old)
+            later = F.when(step < i, old).otherwise(F.least(old, F.greatest(F.when(step > i, before).otherwise(
+                F.lit(-NEVER)), view["at"])))
+            return F.when(i == 0, here).otherwise(later)
+
+        return F.transform(known, lambda row, i: F.transform(
+            row, lambda old, step: F.when(step == view["step"], updated(row, i, old, step)).otherwise(old)))
+
+    summary = F.aggregate("views", F.when(F.col("hot"), entered).otherwise(F.array(begun)), pass_by)
+    joined = ranges.select(SESSION, "part", summary.alias("known")).groupBy(SESSION).agg(
+        F.array_sort(F.collect_list(F.struct("part", "known"))).alias("ranges"))
+
+    def join_range(chains: Column, found: Column) -> Column:
+        def latest(old: Column, step: Column) -> Column:
+            return F.greatest(old, F.array_max(F.transform(found["known"], lambda row, i: F.when(i == 0, row[step]).when(
+                (i <= step) & (F.get(chains, i - 1) >= row[step] - limit), F.get(chains, i - 1)).otherwise(-NEVER))))
+
+        return F.transform(chains, latest)
+
+    chains = F.aggregate("ranges", begun, join_range)
+    return joined.select(SESSION, F.size(F.filter(chains, lambda start: start > -NEVER)).alias("reached"))
+
+
+def ordered_checkout_funnel(sessions: DataFrame, pageviews: DataFrame,
+                            steps: Sequence[Sequence[str]] = ORDERED_STEPS, within_minutes: int = 30,
+                            hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Sessions per month and checkout step, a step counting only in true order and in time."""
+    reached = steps_reached(pageviews, steps, within_minutes, hot_rows)
+    months = sessions.select(SESSION, C.month_start("created_at").alias("month_start")).join(
+        reached, SESSION, "left").groupBy("month_start").agg(F.array(F.count("*"), *[
+            F.count_if(F.col("reached") > step) for step in range(len(steps))]).alias("n"))
+    return months.select("month_start", F.posexplode(F.slice("n", 2, len(steps))).alias("at", "sessions"), "n").select(
+        "month_start", (F.col("at") + 1).alias("step_number"), "sessions",
+        C.ratio(F.col("sessions"), F.col("n")[F.col("at")]).alias("step_rate"))

@@ -59,6 +59,13 @@ def test_global_rank_matches_single_window(spark):
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in plain.collect()])
 
 
+def test_global_rank_with_columns_that_the_order_does_not_use(spark):
+    df = spark.range(400_000).select(F.xxhash64("id").alias("k"), F.repeat(F.lit("x"), 30).alias("name"), "id")
+    got = global_rank(df, [F.col("k")], partitions=16)
+    assert got.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first() == (400_000, 1, 400_000)
+    assert got.columns == ["k", "name", "id", "rank"]
+
+
 def test_daily_merge_resumes_without_double_counting(spark, sf0001, tmp_path):
     from shoplens.plans import model
     from shoplens.streaming.daily_merge import DailySessionState
