@@ -23,8 +23,8 @@ import pyarrow.compute as pc
 
 from shoplens.functions.workers import ship_by_value
 
-MOST_WORDS = 2_000_000
-ROWS = 5000  # texts encoded at a time
+MOST_WORDS = 1_500_000
+ROWS = 2500  # texts encoded at a time
 MARKS = [".", ",", ";", ":", "!", "?"]
 NOTHING, LINE_BREAK, FIRST_MARK = 0, 1, 2  # numbers of the first entries of the pool
 
