@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shoplens.functions import columns as C
 from shoplens.functions.workers import ship_by_value
 from shoplens.operators.sequence import DEFAULT_HOT_ROWS, sequence_within
+from shoplens.operators.spread_join import join_values
 
 START, CONVERSION, NULL = "start", "conversion", "null"
 EFFECT_SCHEMA = "channel_group string, removal_effect double, attribution_share double"
@@ -27,8 +28,8 @@ EFFECT_SCHEMA = "channel_group string, removal_effect double, attribution_share
 def channel_transitions(sessions: DataFrame, orders: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """(from_state, to_state, transitions) over all user journeys."""
     first_order = orders.groupBy("user_id").agg(F.min("created_at").alias("_first_order"))
-    s = (sessions.select("user_id", "website_session_id", "created_at", C.channel_group().alias("channel"))
-         .join(first_order, "user_id", "left")
+    visits = sessions.select("user_id", "website_session_id", "created_at", C.channel_group().alias("channel"))
+    s = (join_values(visits, first_order, "user_id", hot_rows=hot_rows)
          .filter(F.col("_first_order").isNull() | (F.col("created_at") <= F.col("_first_order"))))
     seq = sequence_within(s, "user_id", ["created_at", "website_session_id"], carry=["channel"],
                           hot_rows=hot_rows)

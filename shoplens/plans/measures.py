@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import columns as C
 from shoplens.operators.ranking import global_rank
+from shoplens.operators.spread_join import join_values
 from shoplens.operators.sessions import session_summary
 from shoplens.plans.views import BILLING_PAGES, billing_rows
 
@@ -367,7 +368,7 @@ def first_last_touch_attribution(sessions: DataFrame, orders: DataFrame, unknown
     first = s.groupBy("user_id").agg(F.min(F.struct("created_at", "website_session_id", "channel_group")).alias("_f"))
     o = orders.select("order_id", "user_id", "website_session_id", "created_at", "price_usd")
     last = s.select("website_session_id", F.col("channel_group").alias("_last"))
-    rows = o.join(last, "website_session_id", "left").join(first, "user_id", "left")
+    rows = join_values(o.join(last, "website_session_id", "left"), first, "user_id")
     first_ch = F.when(F.col("_f.created_at") <= F.col("created_at"), F.col("_f.channel_group")).otherwise(F.lit(unknown))
     last_ch = F.coalesce(F.col("_last"), F.lit(unknown))
     credit = rows.select("price_usd", F.explode(F.array(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.functions import columns as C
 from shoplens.operators.sequence import DEFAULT_HOT_ROWS, sequence_within
 from shoplens.operators.sessions import session_summary
+from shoplens.operators.spread_join import join_values
 
 BILLING_PAGES = ["/billing", "/billing-2"]
 
@@ -96,14 +97,14 @@ def customer_loyalty(fact: DataFrame, dim: DataFrame, hot_rows: int = DEFAULT_HO
     )
 
 
-def customer_cohorts(fact: DataFrame) -> DataFrame:
+def customer_cohorts(fact: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Each order with its buyer's first-order month and calendar months since.
 
     The first order month per user is an aggregate joined back, rather than a
-    window over the user, so a buyer with very many orders stays balanced.
+    window over the user, and a buyer with very many orders is dealt over several tasks.
     """
     first = fact.groupBy("user_id").agg(F.min("created_at").alias("first_at"))
-    o = fact.select("order_id", "user_id", "created_at").join(first, "user_id", "inner")
+    o = join_values(fact.select("order_id", "user_id", "created_at"), first, "user_id", "inner", hot_rows)
     cohort = C.month_start("first_at")
     month = C.month_start("created_at")
     index = (F.lit(12) * (F.year(month) - F.year(cohort)) + (F.month(month) - F.month(cohort))).cast("int")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.ranking import global_rank
 from shoplens.operators.sequence import sequence_within
+from shoplens.operators.spread_join import join_values
 from shoplens.plans import paths
 from shoplens.sources.tables import ShopTables
 
@@ -49,6 +50,16 @@ def test_transition_matrix_does_not_depend_on_splitting(spark, sf001):
     assert_same_rows([tuple(r) for r in a], [tuple(r) for r in b])
 
 
+def test_join_to_values_spreads_a_hot_key(spark):
+    # Made-up rows, a third of which share one key; some keys are null or have no value.
+    rows = spark.range(3000).select(F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 50 > 0, F.col("id") % 40).alias("k"), "id")
+    values = spark.range(5, 60).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    for how in ("left", "inner"):
+        plain = [tuple(r) for r in rows.join(values, "k", how).collect()]
+        for hot_rows in (50, 1_000_000):
+            assert_same_rows([tuple(r) for r in join_values(rows, values, "k", how, hot_rows).collect()], plain)
+
+
 def test_global_rank_matches_single_window(spark):
     # Made-up values with many ties, so the id tie-break decides the order.
     df = spark.range(0, 5000).select(F.col("id").alias("k"), (F.col("id") % 37).cast("decimal(12,2)").alias("v"))
