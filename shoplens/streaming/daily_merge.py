@@ -7,8 +7,8 @@ pageview count and its landing page (lowest pageview id) over all pageviews
 seen so far.
 
 A day may have been merged before all of its pageviews had arrived. The
-manifest therefore keeps each day's number of rows, and a day whose number has
-changed is merged again, with the days after it. Days that the input no longer
+manifest therefore keeps each day's number of rows and a checksum over them, and a
+day where one of these has changed is merged again, with the days after it. Days that the input no longer
 holds stay as they were merged.
 
 A run processes every new or changed daily batch in a single distributed job,
@@ -51,6 +51,7 @@ DAY_LOG_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("snapshot", T.StringType()),
     T.StructField("input_rows", T.LongType()),
+    T.StructField("input_hash", T.LongType()),
 ])
 STATE_SCHEMA = T.StructType([
     T.StructField("website_session_id", T.LongType()),
@@ -130,8 +131,10 @@ class DailySessionState:
         dated = pageviews.withColumn("_day", F.to_date("created_at"))
         if through is not None:
             dated = dated.filter(F.col("_day") <= F.lit(str(through)).cast("date"))
-        arrived = {r["_day"]: r["count"] for r in dated.groupBy("_day").count().collect() if r["_day"] is not None}
-        pending = [d for d, n in arrived.items() if d not in log or log[d]["input_rows"] != n]
+        marks = dated.where("_day IS NOT NULL").groupBy("_day").agg(F.count("*"), F.bit_xor(F.xxhash64(*pageviews.columns)))
+        arrived = {day: mark for day, *mark in marks.collect()}
+        kept = {day: [r["input_rows"], r["input_hash"]] for day, r in log.items()}
+        pending = [day for day, mark in arrived.items() if kept.get(day) != mark]
         if not pending:
             return []
         start = min(pending)
@@ -181,7 +184,7 @@ class DailySessionState:
             running.unpersist()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(d, f"{path}/batch_day={d.isoformat()}", now, snapshot,
-                 arrived[d] if d in arrived else log[d]["input_rows"]) for d in days]
+                 *(arrived[d] if d in arrived else kept[d])) for d in days]
         self.spark.createDataFrame(rows, DAY_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest)
         return days
 

@@ -116,6 +116,20 @@ def test_daily_merge_takes_in_the_rest_of_a_day(spark, sf0001, tmp_path):
     assert state.merge(t.pageviews) == []
 
 
+def test_daily_merge_notices_rows_replaced_one_for_one(spark, sf0001, tmp_path):
+    from shoplens.plans import model
+    from shoplens.streaming.daily_merge import DailySessionState
+    t = ShopTables(spark, sf0001)
+    state = DailySessionState(spark, str(tmp_path / "state"))
+    state.merge(t.pageviews)
+    first = t.pageviews.orderBy("created_at", "website_pageview_id").first()
+    changed = t.pageviews.withColumn("pageview_url", F.when(
+        F.col("website_pageview_id") == first.website_pageview_id, "/corrected").otherwise(F.col("pageview_url")))
+    assert min(state.merge(changed)) == first.created_at.date()
+    want = model.session_dimension(t.sessions, changed)
+    assert_same_rows([tuple(r) for r in state.dimension(t.sessions).collect()], [tuple(r) for r in want.collect()])
+
+
 def test_daily_merge_state_as_of_a_day(spark, sf0001, tmp_path):
     from shoplens.streaming.daily_merge import DailySessionState
     t = ShopTables(spark, sf0001)
