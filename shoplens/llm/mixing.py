@@ -94,7 +94,7 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Sequence[Mapping
     A document counts whole: the one that crosses its leaf's budget is still
     taken, so a leaf misses its budget by less than one document. Documents
     without tokens come along with those around them. Rows that repeat a
-    ``doc_id`` within a leaf are taken or left together.
+    ``doc_id`` within a leaf are taken or left together. An empty table gives no rows.
     """
     names = [f"level_{i}" for i in range(len(levels))]
     keys = [F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in zip(names, levels.values())]

@@ -128,7 +128,10 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 
 
 def score(docs: DataFrame, model: np.ndarray, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, score) per row: the probability of good quality. A null text counts as empty."""
+    """(doc_id, score) per row: the probability of good quality.
+
+    A null text counts as empty; an empty table gives no rows, and other columns are ignored.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

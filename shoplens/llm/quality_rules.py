@@ -165,7 +165,8 @@ def judge(docs: DataFrame, references: DataFrame, text: str = "text", lang: str
     n_repeat_words, class_distance, word_distance, base_failed and kept. Null
     and empty texts have no words and fail the base rules. Distances are null,
     and do not reject, where the text is empty or its language has no
-    reference. Repeated rows are judged alike.
+    reference. Repeated rows are judged alike, texts of any length by all their
+    words. An empty table gives no rows.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                        F.coalesce(F.col(text), F.lit("")).alias("body"), F.coalesce(F.col(lang), F.lit("")).alias("key"))

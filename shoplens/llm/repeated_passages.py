@@ -150,7 +150,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_text: bool = True, d
     and texts shorter than ``length`` stay whole. A repeated row repeats every
     string of its text. ``n_spans`` counts maximal removed runs. ``kept_text``
     is what remains, null if ``keep_text`` is off; it is binary, because a
-    passage may begin within a character.
+    passage may begin within a character. An empty table gives no rows; other
+    columns are ignored.
     """
     spark = docs.sparkSession
     uri, parts = new_run_dir(spark, "passages"), int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -45,7 +45,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, sections: Sections = title_and
     ``n_crossing`` says how many of the section's tokens end beyond it.
     Sections may overlap or leave gaps; each is counted by itself. A null text
     counts as empty, and an empty section has no tokens. Repeated rows are
-    counted each. The tokenizer must be byte-level.
+    counted each, and texts of any length are read whole. An empty table gives no
+    rows; other columns are ignored. The tokenizer must be byte-level.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)

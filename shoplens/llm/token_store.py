@@ -133,6 +133,7 @@ def write_store(docs: DataFrame, tokenizer: str, end_id: int, id_type: str = "<u
 
     Shards are in ascending key order and ``start`` counts the ids before a
     shard. Each document ends with ``end_id``; null texts count as empty.
+    Texts of any length are stored whole, an empty table gives an empty manifest, and other columns are ignored.
     Documents that repeat a key are stored next to each other. ``id_type`` must
     hold the tokenizer's largest id: two bytes do for vocabularies up to 65,536.
     """
@@ -173,6 +174,7 @@ def read_store(manifest: DataFrame, id_type: str = "<u2") -> DataFrame:
     """One row per stored document, looked up through the index: doc_id, start, n_tokens, ids_crc32.
 
     The checksum covers the document's ids as little-endian unsigned 32-bit integers.
+    An empty manifest gives no rows.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -165,3 +165,4 @@ def test_classifier_on_held_out_texts(spark):
     assert len(scores) == len(rows) + 2 and all(0 <= s <= 1 for s in scores.values())
     blank = quality_classifier.train(docs, labels.where("false"))
     assert {r.score for r in quality_classifier.score(docs, blank).collect()} == {0.5}
+    assert quality_classifier.score(docs.where("false"), blank).count() == 0

@@ -97,6 +97,10 @@ def test_section_counts_add_up_to_the_whole(spark):
             assert {r.n_tokens for r in rows if (r.doc_id, r.section) == (key, "title")} == {inside}
 
 
+def test_sections_of_an_empty_table(spark):
+    assert token_counts.count_tokens(table(spark, ["a"]).where("false"), path(FILES[1])).count() == 0
+
+
 def test_packing_covers_every_token_once(spark):
     texts = odd_texts()
     rows = packing.pack(table(spark, texts), path(FILES[0]), size=64).collect()
