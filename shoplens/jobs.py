@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions import columns as C
-from shoplens.plans import (attribution, audience, behaviour, bounce, buyers, experiments, funnels, measures, model, paths,
+from shoplens.plans import (attribution, audience, automated, behaviour, bounce, buyers, experiments, funnels, measures, model, paths,
                             predictive, quality, raw_update, refresh, views, warehouse)
 from shoplens.session import new_run_dir, shared_dir
 from shoplens.streaming import daily_merge
@@ -457,6 +457,12 @@ def late_pageview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.late_pageview_report(_tables(spark, data_dir).pageviews)
 
 
+def automated_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of crawlers and monitoring tools, to be left out of reports."""
+    t = _tables(spark, data_dir)
+    return automated.automated_visits(t.sessions, t.pageviews, t.orders)
+
+
 # ---- incremental session dimension ---------------------------------------------
 
 def session_dim_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
