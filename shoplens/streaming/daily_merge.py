@@ -11,8 +11,10 @@ manifest therefore keeps each day's number of rows and a checksum over them, and
 day where one of these has changed is merged again, with the days after it. Days that the input no longer
 holds stay as they were merged.
 
-A run processes every new or changed daily batch in a single distributed job,
-not one job per day:
+Days are merged and committed one after another, or, where many are waiting
+(a first run over years of data), several at once: ``days_at_once`` of them
+share one distributed job and one commit, since a job per day would spend its time on
+starting tasks. Such a job works as follows:
 
 1. per (session, day) partials of the pending days: pageview count and
    lowest (pageview id, URL); unchanged days after a changed one bring the
@@ -22,12 +24,12 @@ not one job per day:
    pageviews) gives the session's state after each day;
 3. each day's new session states are written as that day's own partition
    (the day's batch, kept for reading the dimension as of any day), and a
-   snapshot of the whole current state is written once per run;
-4. one manifest append with a row per day, each naming the run's snapshot,
-   commits all of it at once.
+   snapshot of the whole current state is written once per job;
+4. one manifest append with a row per day, each naming the job's snapshot,
+   commits its days.
 
-A stop before the commit leaves the previous days current; the next run picks
-up where they end. Where a day was committed more than once, the newest commit
+A stop loses only the days of the job under way; the next run picks
+up after the last committed day. Where a day was committed more than once, the newest commit
 counts. Reading the current dimension reads the
 newest snapshot, one folder, instead of every day.
 """
@@ -121,9 +123,12 @@ class DailySessionState:
                                                                  "_day").alias("s"))
         return latest.select("website_session_id", "s.*")
 
-    def merge(self, pageviews: DataFrame, through=None) -> list[dt.date]:
+    def merge(self, pageviews: DataFrame, through=None, days_at_once: int = 366) -> list[dt.date]:
         """Merge every daily batch, up to ``through``, that is new or has changed since it was merged.
 
+        At most ``days_at_once`` new days are committed together. Days that
+        changed, or arrived after later ones, are merged first and together,
+        because all days after them have to be written again.
         Returns the days committed by this run: those, and the days after the
         first of them.
         """
@@ -133,12 +138,20 @@ class DailySessionState:
             dated = dated.filter(F.col("_day") <= F.lit(str(through)).cast("date"))
         marks = dated.where("_day IS NOT NULL").groupBy("_day").agg(F.count("*"), F.bit_xor(F.xxhash64(*pageviews.columns)))
         arrived = {day: mark for day, *mark in marks.collect()}
-        kept = {day: [r["input_rows"], r["input_hash"]] for day, r in log.items()}
-        pending = [day for day, mark in arrived.items() if kept.get(day) != mark]
-        if not pending:
-            return []
-        start = min(pending)
-        partials = (dated.filter(F.col("_day").isin(pending) if log else F.lit(True))
+        pending = sorted(day for day, mark in arrived.items()
+                         if day not in log or [log[day]["input_rows"], log[day]["input_hash"]] != mark)
+        changed = [day for day in pending if log and day <= max(log)]
+        new = pending[len(changed):]
+        groups = [changed] if changed else []
+        groups += [new[i:i + days_at_once] for i in range(0, len(new), days_at_once)]
+        return sorted({day for group in groups for day in self._merge_days(dated, {d: arrived[d] for d in group})})
+
+    def _merge_days(self, dated: DataFrame, pending: dict[dt.date, list[int]]) -> list[dt.date]:
+        """Merge and commit the given days of the input, each with its number of rows and checksum."""
+        log = self._log()
+        start, end = min(pending), max(pending) + dt.timedelta(days=1)
+        in_time = (F.col("created_at") >= C.ts(str(start))) & (F.col("created_at") < C.ts(str(end)))  # reaches the scan
+        partials = (dated.filter(in_time & F.col("_day").isin(list(pending)))
                     .dropDuplicates(["website_pageview_id"])
                     .groupBy("website_session_id", "_day")
                     .agg(F.count(F.lit(1)).alias("n"),
@@ -184,7 +197,7 @@ class DailySessionState:
             running.unpersist()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(d, f"{path}/batch_day={d.isoformat()}", now, snapshot,
-                 *(arrived[d] if d in arrived else kept[d])) for d in days]
+                 *(pending[d] if d in pending else (log[d]["input_rows"], log[d]["input_hash"]))) for d in days]
         self.spark.createDataFrame(rows, DAY_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest)
         return days
 

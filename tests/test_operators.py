@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -91,6 +92,31 @@ def test_daily_merge_resumes_without_double_counting(spark, sf0001, tmp_path):
     assert_same_rows([tuple(r) for r in state.dimension(t.sessions).collect()], [tuple(r) for r in want.collect()])
 
 
+def test_daily_merge_stopped_between_two_days_of_a_run(spark, sf0001, tmp_path, monkeypatch):
+    from shoplens.plans import model
+    from shoplens.streaming.daily_merge import DailySessionState
+    t = ShopTables(spark, sf0001)
+    state, merge_days = DailySessionState(spark, str(tmp_path / "state")), DailySessionState._merge_days
+
+    def stops_after_two_days(self, dated, pending):
+        if len(self.committed_days()) == 2:
+            raise InterruptedError
+        return merge_days(self, dated, pending)
+
+    monkeypatch.setattr(DailySessionState, "_merge_days", stops_after_two_days)
+    with pytest.raises(InterruptedError):
+        state.merge(t.pageviews, days_at_once=1)
+    monkeypatch.undo()
+    done = [day for day, _ in state.committed_days()]
+    seen = t.pageviews.filter(F.to_date("created_at") <= F.lit(done[-1]))
+    want = model.session_dimension(t.sessions, seen)
+    assert len(done) == 2
+    assert_same_rows([tuple(r) for r in state.dimension(t.sessions).collect()], [tuple(r) for r in want.collect()])
+    assert min(state.merge(t.pageviews)) > done[-1]
+    want = model.session_dimension(t.sessions, t.pageviews)
+    assert_same_rows([tuple(r) for r in state.dimension(t.sessions).collect()], [tuple(r) for r in want.collect()])
+
+
 def test_daily_merge_takes_in_the_rest_of_a_day(spark, sf0001, tmp_path):
     from shoplens.plans import model
     from shoplens.streaming.daily_merge import DailySessionState
