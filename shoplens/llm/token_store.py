@@ -31,6 +31,7 @@ from shoplens.session import new_run_dir
 
 NO_KEY = np.iinfo(np.int64).min  # documents without a key are stored under this one
 LEVELS = 40
+BLOCK_IDS, BLOCK_ROWS = 1 << 22, 1 << 16  # read from a shard at once
 
 
 def _mix(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -102,37 +103,50 @@ def _filesystem(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 class Shard:
-    """One shard, opened for reading. ``ids`` is read whole on first use."""
+    """One shard, opened for reading: its index is in memory, ids are read from their places in the file."""
 
     def __init__(self, path: str, id_type: str):
         self.store, self.path = _filesystem(path)
-        self.id_type = id_type
+        self.id_type = np.dtype(id_type)
         with self.store.open_input_file(self.path + ".index.npz") as f:
             self.arrays = dict(np.load(io.BytesIO(f.read())))
         self.keys, self.offsets, self.index = self.arrays["keys"], self.arrays["offsets"], KeyIndex(self.arrays)
 
-    def documents(self, key: int) -> list[np.ndarray]:
-        """Ids of the documents stored under ``key``, read from their place in the file."""
-        row, found = int(self.index.find(np.array([key], np.int64))[0]), []
+    def rows(self, keys: np.ndarray) -> np.ndarray:
+        """Rows of all documents stored under the given distinct keys, found through the index."""
+        first = self.index.find(keys)
+        keys, first = keys[first >= 0], first[first >= 0]
+        first = first[self.keys[first] == keys]  # an unknown key may rarely share a fingerprint
+        copies = np.searchsorted(self.keys, self.keys[first], side="right") - first
+        return np.repeat(first - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
+
+    def read(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        """The rows in ascending order, in blocks, with their documents' ids.
+
+        Neighbours are read together, up to ``BLOCK_IDS`` ids at once; a longer document makes a block of its own.
+        """
+        rows = np.sort(rows)
+        at = 0
         with self.store.open_input_file(self.path + ".ids") as f:
-            width = np.dtype(self.id_type).itemsize
-            while 0 <= row < len(self.keys) and self.keys[row] == key:
-                start, end = self.offsets[row:row + 2].tolist()
-                found.append(np.frombuffer(f.read_at((end - start) * width, start * width), self.id_type))
-                row += 1
-        return found
-
-    def all_ids(self) -> np.ndarray:
-        with self.store.open_input_file(self.path + ".ids") as f:
-            return np.frombuffer(f.read(), self.id_type)
+            while at < len(rows):
+                begin = int(self.offsets[rows[at]])
+                gap = np.flatnonzero(np.diff(rows[at:at + BLOCK_ROWS]) != 1)
+                after = at + (int(gap[0]) + 1 if len(gap) else len(rows[at:at + BLOCK_ROWS]))
+                fits = np.searchsorted(self.offsets[rows[at:after] + 1], begin + BLOCK_IDS, side="right")
+                block = rows[at:at + max(1, int(fits))]
+                places = self.offsets[block[0]:block[-1] + 2] - begin
+                ids = np.frombuffer(f.read_at(int(places[-1]) * self.id_type.itemsize, begin * self.id_type.itemsize),
+                                    self.id_type)
+                yield block, np.split(ids, places[1:-1])
+                at += len(block)
 
 
 def write_store(docs: DataFrame, tokenizer: str, end_id: int, id_type: str = "<u2", doc_id: str = "doc_id",
                 text: str = "text") -> DataFrame:
-    """Write all documents as shards; returns the manifest (shard, path, docs, ids, start).
+    """Write all documents as shards; returns the manifest (shard, path, docs, ids, first_key, last_key, start).
 
     Shards are in ascending key order and ``start`` counts the ids before a
-    shard. Each document ends with ``end_id``; null texts count as empty.
+    shard. ``first_key`` and ``last_key`` tell which shard holds a key. Each document ends with ``end_id``; null texts count as empty.
     Texts of any length are stored whole, an empty table gives an empty manifest, and other columns are ignored.
     Documents that repeat a key are stored next to each other. ``id_type`` must
     hold the tokenizer's largest id: two bytes do for vocabularies up to 65,536.
@@ -159,13 +173,13 @@ def write_store(docs: DataFrame, tokenizer: str, end_id: int, id_type: str = "<u
             np.savez(packed, keys=row_keys, offsets=offsets, **index.arrays)
             with store.open_output_stream(name + ".index.npz") as out:
                 out.write(packed.getvalue())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([x]) for x in (TaskContext.get().partitionId(), path, len(row_keys), int(offsets[-1]))],
-                names=["shard", "path", "docs", "ids"])
+            yield pa.RecordBatch.from_pylist([{
+                "shard": TaskContext.get().partitionId(), "path": path, "docs": len(row_keys), "ids": int(offsets[-1]),
+                "first_key": int(row_keys[0]), "last_key": int(row_keys[-1])}])
 
     ordered = docs.select(F.col(doc_id).cast("long"), F.col(text)).repartitionByRange(F.col(doc_id))
     shards = materialize(ordered.sortWithinPartitions(doc_id).mapInArrow(
-        write, "shard long, path string, docs long, ids long"), "token-manifest")
+        write, "shard long, path string, docs long, ids long, first_key long, last_key long"), "token-manifest")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per shard
     return shards.withColumn("start", F.coalesce(F.sum("ids").over(before), F.lit(0)))
 
@@ -180,17 +194,37 @@ def read_store(manifest: DataFrame, id_type: str = "<u2") -> DataFrame:
         for batch in batches:
             for path, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 shard = Shard(path, id_type)
-                ids, firsts = shard.all_ids(), np.unique(shard.keys, return_index=True)
-                if not np.array_equal(shard.index.find(firsts[0]), firsts[1]):
+                rows = shard.rows(np.unique(shard.keys))
+                if len(rows) != len(shard.keys):
                     raise ValueError(f"the index of {path} does not fit its keys")
-                begin, end = shard.offsets[:-1], shard.offsets[1:]
-                crc = [zlib.crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(begin.tolist(), end.tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(shard.keys, mask=shard.keys == NO_KEY), pa.array(begin + start), pa.array(end - begin),
-                     pa.array(crc, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
+                for block, documents in shard.read(rows):
+                    keys, begin, end = shard.keys[block], shard.offsets[block], shard.offsets[block + 1]
+                    crc = [zlib.crc32(ids.astype("<u4").tobytes()) for ids in documents]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys, mask=keys == NO_KEY), pa.array(begin + start), pa.array(end - begin),
+                         pa.array(crc, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return (manifest.select("path", "start").repartition(F.col("path"))
             .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
+def look_up(manifest: DataFrame, keys: DataFrame, id_type: str = "<u2") -> DataFrame:
+    """Token ids of the documents with the given keys: doc_id, ids.
+
+    ``keys`` has one column. Repeated keys count once, unknown and null ones give no
+    row, and documents that share a key give one row each. The manifest's key
+    ranges name the shards to open; in them only the documents asked for are read.
+    """
+    def find(table: pa.Table) -> pa.Table:
+        shard = Shard(table.column("path")[0].as_py(), id_type)
+        found = [(int(shard.keys[row]), ids.tolist()) for block, documents in shard.read(
+            shard.rows(table.column("key").to_numpy())) for row, ids in zip(block, documents)]
+        return pa.table({"doc_id": pa.array([key for key, _ in found], pa.int64()),
+                         "ids": pa.array([ids for _, ids in found], pa.list_(pa.int32()))})
+
+    wanted = keys.select(F.col(keys.columns[0]).cast("long").alias("key")).where(F.col("key") > int(NO_KEY)).distinct()
+    return (wanted.join(manifest.select("path", "first_key", "last_key"), F.col("key").between(F.col("first_key"), F.col("last_key")))
+            .select("path", "key").groupBy("path").applyInArrow(find, "doc_id long, ids array<int>"))
+
+
 ship_by_value(__name__)

@@ -67,11 +67,22 @@ def test_token_store_round_trip(spark):
         expected.append((key, start, len(ids[key]) // 4, zlib.crc32(ids[key])))
         start += len(ids[key]) // 4
     assert got == expected
-    found = [len(token_store.Shard(r.path, "<u2").documents(0)) for r in manifest.collect()]
-    assert sum(found) == 2 and token_store.read_store(token_store.write_store(
+    assert token_store.read_store(token_store.write_store(
         table(spark, texts).where("false"), path(FILES[1]), end_id=2)).count() == 0
 
 
+@pytest.mark.parametrize("block_ids", [1, 50, 1 << 22])
+def test_documents_are_found_by_key(spark, monkeypatch, block_ids):
+    monkeypatch.setattr(token_store, "BLOCK_IDS", block_ids)
+    texts = odd_texts()[-150:] + [None]
+    manifest = token_store.write_store(table(spark, texts), path(FILES[1]), end_id=2)
+    ids = plain_ids(FILES[1], texts, [2])
+    keys = [0, 1, 2, 3, 77, len(texts) - 1]
+    asked = spark.createDataFrame([(k,) for k in [*keys, 2, 2, None, -5, len(texts), 10**12]], "k long")
+    got = sorted((r.doc_id, np.array(r.ids, "<u4").tobytes()) for r in token_store.look_up(manifest, asked).collect())
+    assert got == sorted((k, ids[k]) for k in [0, 1, *keys])
+
+
 def test_key_index_is_minimal_and_rejects_unknown_keys():
     keys = np.unique(np.random.default_rng(1).integers(-2**62, 2**62, 50_000))
     index = token_store.KeyIndex.build(keys[::2], np.arange(len(keys[::2])))
