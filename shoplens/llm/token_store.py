@@ -184,6 +184,11 @@ def write_store(docs: DataFrame, tokenizer: str, end_id: int, id_type: str = "<u
     return shards.withColumn("start", F.coalesce(F.sum("ids").over(before), F.lit(0)))
 
 
+def _dealt(shards: DataFrame) -> DataFrame:
+    """Rows that name shards, dealt over a fixed number of tasks: by their own size they would all go to one."""
+    return shards.repartition(int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
+
+
 def read_store(manifest: DataFrame, id_type: str = "<u2") -> DataFrame:
     """One row per stored document, looked up through the index: doc_id, start, n_tokens, ids_crc32.
 
@@ -204,7 +209,7 @@ def read_store(manifest: DataFrame, id_type: str = "<u2") -> DataFrame:
                         [pa.array(keys, mask=keys == NO_KEY), pa.array(begin + start), pa.array(end - begin),
                          pa.array(crc, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return (manifest.select("path", "start").repartition(F.col("path"))
+    return (_dealt(manifest.select("path", "start"))
             .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
@@ -223,8 +228,9 @@ def look_up(manifest: DataFrame, keys: DataFrame, id_type: str = "<u2") -> DataF
                          "ids": pa.array([ids for _, ids in found], pa.list_(pa.int32()))})
 
     wanted = keys.select(F.col(keys.columns[0]).cast("long").alias("key")).where(F.col("key") > int(NO_KEY)).distinct()
-    return (wanted.join(manifest.select("path", "first_key", "last_key"), F.col("key").between(F.col("first_key"), F.col("last_key")))
-            .select("path", "key").groupBy("path").applyInArrow(find, "doc_id long, ids array<int>"))
+    ranges = manifest.select("path", "first_key", "last_key")
+    return (_dealt(wanted.join(ranges, F.col("key").between(F.col("first_key"), F.col("last_key"))).select("path", "key"))
+            .groupBy("path").applyInArrow(find, "doc_id long, ids array<int>"))
 
 
 ship_by_value(__name__)
