@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.workers import ship_by_value
-from shoplens.llm.name_exchange import (MAIL, Arrays, ChunkFolder, answer, answers_of, letters, mix, text_chunks,
-                                        unpack)
+from shoplens.llm.name_exchange import (MAIL, Arrays, ChunkFolder, answer, answers_of, letters, mix, part_count,
+                                        text_chunks, unpack)
 from shoplens.llm.storage import materialize
 from shoplens.session import new_run_dir
 
@@ -148,8 +148,7 @@ def score_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", t
     learned and scored as often as they occur. Without training documents every
     word is equally unknown.
     """
-    spark = docs.sparkSession
-    uri, parts = new_run_dir(spark, "language-model"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    uri, parts = new_run_dir(docs.sparkSession, "language-model"), part_count(docs, text)
 
     def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, texts in text_chunks(batches):

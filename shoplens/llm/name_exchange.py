@@ -22,11 +22,13 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoplens.functions.workers import ship_by_value
 
 Arrays = dict[str, np.ndarray]
 CHUNK_BYTES = 12 << 20  # a task's arrays take about 20 times as much memory
+PART_BYTES = 32 << 20  # of text for every part
 MAIL = "chunk long, part int, body binary"
 
 
@@ -107,6 +109,13 @@ def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Arrays
         yield number, chunk()
 
 
+def part_count(docs: DataFrame, text: str) -> int:
+    """How many parts should own the names of these texts: at least the session's shuffle partitions, and more
+    for larger corpora, so that a part's share of the questions doesn't grow with the corpus."""
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
+
+
 def letters(chunk: int, parts: int, names: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """A chunk's questions, one letter per part. ``names`` are sorted, so each part owns one stretch of them.
     They have to be spread evenly over all 64-bit numbers.

@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.workers import ship_by_value
-from shoplens.llm.name_exchange import (MAIL, Arrays, ChunkFolder, answer, answers_of, letters, mix, text_chunks)
+from shoplens.llm.name_exchange import (MAIL, Arrays, ChunkFolder, answer, answers_of, letters, mix, part_count,
+                                        text_chunks)
 from shoplens.session import new_run_dir
 
 BLOCK_BYTES = 1 << 19
@@ -153,8 +154,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_text: bool = True, d
     passage may begin within a character. An empty table gives no rows; other
     columns are ignored.
     """
-    spark = docs.sparkSession
-    uri, parts = new_run_dir(spark, "passages"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    uri, parts = new_run_dir(docs.sparkSession, "passages"), part_count(docs, text)
 
     def ask_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = ChunkFolder(uri)

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from shoplens.llm import repeated_passages
+from shoplens.llm import name_exchange, repeated_passages
 
 
 def brute_force(texts: list[bytes], length: int) -> list[tuple[int, int, int, str]]:
@@ -50,6 +50,18 @@ def test_equals_brute_force(spark, length, seed):
     assert all(hashlib.sha256(r.kept_text).hexdigest() == r.kept_sha256 for r in got)
 
 
+def test_more_text_is_dealt_over_more_parts(spark, monkeypatch):
+    texts = made_up_texts(5)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert name_exchange.part_count(docs, "text") == name_exchange.part_count(docs.where("false"), "text") == least
+    monkeypatch.setattr(name_exchange, "PART_BYTES", 500)
+    size = sum(len((t or "").encode()) for t in texts)
+    assert name_exchange.part_count(docs, "text") == -(-size // 500) > least
+    got = repeated_passages.remove_repeats(docs, length=40).orderBy("doc_id").collect()
+    assert [tuple(r)[1:5] for r in got] == brute_force([(t or "").encode() for t in texts], 40)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, name string")
     assert repeated_passages.remove_repeats(docs).count() == 0
