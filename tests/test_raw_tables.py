@@ -6,13 +6,14 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from shoplens import jobs
 from shoplens.plans import quality
 from shoplens.session import shared_dir
 from shoplens.sinks.versioned import read_if_present
 from shoplens.sources import dump
-from shoplens.sources.tables import REFUNDS, SCHEMAS, SHOP_TABLES, read_raw
+from shoplens.sources.tables import PAGEVIEWS, REFUNDS, SCHEMAS, SHOP_TABLES, ShopTables, read_raw, table_path
 
 
 @pytest.mark.parametrize("name,column", [("billing_exposures", "pageview_url"), ("next_page_clicks", "created_at"),
@@ -73,3 +74,14 @@ def test_cluster_without_a_shared_folder_is_an_error():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_dir(Session())
+
+
+def test_tasks_of_a_large_table_share_its_rows(spark, tmp_path):
+    ids = spark.range(6000).union(spark.range(1000))  # the first thousand come twice
+    ids.selectExpr("id AS website_pageview_id", "TIMESTAMP_NTZ'2022-01-01 00:00:00' AS created_at",
+                   "id DIV 3 AS website_session_id", "'/home' AS pageview_url"
+                   ).write.parquet(table_path(str(tmp_path), PAGEVIEWS))
+    pageviews = ShopTables(spark, str(tmp_path), rows_per_task=100).pageviews
+    sizes = [r["count"] for r in pageviews.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6000
+    assert max(sizes) < 200
