@@ -73,6 +73,11 @@ class WordEncoder:
         after = np.cumsum(sizes)
         return self.pool[np.repeat(self.ends[numbers] - after, sizes) + np.arange(sizes.sum())], after
 
+    def _numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of entries, and which of the texts are none. Each call hashes all known texts, so there are few."""
+        found = pc.index_in(texts, value_set=self.known)
+        return found.fill_null(NOTHING).to_numpy().copy(), found.is_null().to_numpy(zero_copy_only=False)
+
     def _learn(self, words: pa.Array) -> None:
         """Encode distinct words not met before, from their stem and a mark or a line break at its ends."""
         broken = pc.starts_with(words, "\n")
@@ -81,10 +86,13 @@ class WordEncoder:
         short = pc.utf8_slice_codeunits(bodies, 0, -1)
         marked = pc.and_(marks.is_valid(), pc.utf8_is_alpha(pc.utf8_ltrim(short, " ")))
         stems = pc.if_else(marked, short, bodies)
-        distinct = stems.unique()
-        self._encode_new(distinct.filter(pc.invert(pc.is_in(distinct, value_set=self.known))))
-        made = pc.invert(pc.is_in(words, value_set=self.known))
-        parts = np.stack([np.where(broken, LINE_BREAK, NOTHING), pc.index_in(stems, value_set=self.known).to_numpy(),
+        coded = stems.dictionary_encode()
+        numbers, unmet = self._numbers(coded.dictionary)
+        new = coded.dictionary.filter(pa.array(unmet))
+        numbers[unmet] = len(self.known) + np.arange(len(new))
+        self._encode_new(new)
+        made = pc.invert(pc.is_in(words, value_set=new))
+        parts = np.stack([np.where(broken, LINE_BREAK, NOTHING), numbers[coded.indices.to_numpy()],
                           np.where(marked, marks.fill_null(0).to_numpy() + FIRST_MARK, NOTHING)], axis=1)
         ids, ends = self._gather(parts[made.to_numpy(zero_copy_only=False)].ravel())
         self._add(ids, ends[2::3])
@@ -112,9 +120,10 @@ class WordEncoder:
         first = names.take(pa.array(order[borders[:-1]]))
         later = pc.if_else(pc.starts_with(names, "\n"), names, pc.binary_join_element_wise(self.space, names, ""))
         pieces = pa.concat_arrays([later, first])
-        new = pieces.filter(pc.invert(pc.is_in(pieces, value_set=self.known))).unique()
-        self._learn(new.filter(pc.not_equal(new, "")))
-        numbers = pc.index_in(pieces, value_set=self.known).fill_null(NOTHING).to_numpy()
+        numbers, unmet = self._numbers(pieces)
+        new, met = pieces.filter(pa.array(unmet)), len(self.known)
+        self._learn(new.unique())
+        numbers[unmet] = met + pc.index_in(new, value_set=self.known.slice(met)).to_numpy()
         order = numbers[order].astype(np.int64)
         order[borders[:-1]] = numbers[len(names):]
 
